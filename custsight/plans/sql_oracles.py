@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for jobs whose result is fully determined.
+
+Tables are views named as in the data folder.  Each statement restates a job's
+definition independently of the Spark code, for comparison in tests.
+"""
+
+ORACLES: dict[str, str] = {}

@@ -1,0 +1,53 @@
+"""Versioned snapshot tables written from ``foreachBatch``.
+
+Layout: ``<table>/v=<batch_id>/`` holds the full table after that batch, and
+``<table>/_commits/<batch_id>`` marks it complete.  Readers take the highest
+committed version.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    fs, p = _fs(spark, table + "/_commits")
+    if not fs.exists(p):
+        return []
+    return sorted(int(s.getPath().getName()) for s in fs.listStatus(p)
+                  if s.getPath().getName().isdigit())
+
+
+def latest_version(spark: SparkSession, table: str, before: int | None = None):
+    versions = [v for v in committed_versions(spark, table) if before is None or v < before]
+    return versions[-1] if versions else None
+
+
+def read_version(spark: SparkSession, table: str, version: int) -> DataFrame:
+    return spark.read.parquet(f"{table}/v={version}")
+
+
+def read_latest(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
+    v = latest_version(spark, table)
+    if v is None:
+        return spark.createDataFrame([], schema) if schema is not None else None
+    return read_version(spark, table, v)
+
+
+def write_version(df: DataFrame, table: str, version: int) -> None:
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(f"{table}/v={version}")
+    fs, p = _fs(spark, f"{table}/_commits/{version}")
+    fs.create(p, True).close()
+
+
+def previous(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """The committed snapshot a batch builds on (the latest below its id)."""
+    v = latest_version(spark, table, before=batch_id)
+    return None if v is None else read_version(spark, table, v)
