@@ -21,3 +21,13 @@ def recode(c, mapping: dict[str, str]) -> Column:
 def row_sum(cols) -> Column:
     """Sum of the columns; one null term makes the whole sum null."""
     return reduce(lambda a, b: a + b, [F.col(c) if isinstance(c, str) else c for c in cols])
+
+
+# Leading or trailing whitespace of any kind, including no-break spaces.
+_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+
+
+def strip_spaces(c) -> Column:
+    """Trim all Unicode whitespace (``trim`` removes only ASCII spaces)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.regexp_replace(c, _EDGE_SPACE, "")

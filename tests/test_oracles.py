@@ -1,0 +1,25 @@
+"""Every job with a fully determined result matches its reference SQL at sf0.01."""
+
+from __future__ import annotations
+
+import pytest
+
+from custsight.plans import (
+    customer_jobs, forecast_jobs, log_jobs, sql_oracles, stream_jobs,
+)
+from tests.compare import assert_same, duck
+
+MODULES = [customer_jobs, forecast_jobs, log_jobs, stream_jobs]
+
+
+def job(name):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    raise KeyError(name)
+
+
+@pytest.mark.parametrize("name", sorted(sql_oracles.ORACLES))
+def test_matches_reference_sql(spark, sf001, name):
+    expected = duck(sql_oracles.ORACLES[name], sf001)
+    assert_same(job(name)(spark, sf001), expected)
