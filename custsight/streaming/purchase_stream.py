@@ -28,8 +28,10 @@ PURCHASE_SCHEMA = ("purchase_id bigint, customer_id bigint, purchased_at timesta
 LATENESS_DAYS = 30
 
 
-def _source(spark, source_dir, glob, files_per_batch, cols):
+def _source(spark, source_dir, glob, files_per_batch, cols, recursive=False):
     reader = spark.readStream.schema(PURCHASE_SCHEMA)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
@@ -45,8 +47,8 @@ def _run(stream: DataFrame, fn, checkpoint: str, available_now: bool):
 
 def start_rollup(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
                  glob: str | None = None, files_per_batch: int | None = None,
-                 available_now: bool = True):
-    rows = _source(spark, source_dir, glob, files_per_batch, purchases.ROLLUP_INPUT)
+                 available_now: bool = True, recursive: bool = False):
+    rows = _source(spark, source_dir, glob, files_per_batch, purchases.ROLLUP_INPUT, recursive)
     unique = rows.dropDuplicates(["purchase_id"])
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
@@ -71,9 +73,9 @@ def is_late(days: int = LATENESS_DAYS):
 def start_monthly(spark: SparkSession, source_dir: str, table: str, late_table: str,
                   closed_table: str, checkpoint: str, glob: str | None = None,
                   files_per_batch: int | None = None, lateness_days: int = LATENESS_DAYS,
-                  available_now: bool = True):
+                  available_now: bool = True, recursive: bool = False):
     cols = ["purchase_id", "category", "purchased_at", "recorded_at", "amount"]
-    rows = _source(spark, source_dir, glob, files_per_batch, cols)
+    rows = _source(spark, source_dir, glob, files_per_batch, cols, recursive)
     unique = rows.dropDuplicates(["purchase_id"])
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:

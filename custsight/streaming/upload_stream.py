@@ -22,13 +22,15 @@ UPLOAD_SCHEMA = ("upload_id bigint, file_name string, uploaded_at timestamp, "
 
 def start(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
           quarantine: str, glob: str | None = None, files_per_batch: int | None = None,
-          available_now: bool = True):
+          available_now: bool = True, recursive: bool = False):
     """Start the ingest stream; returns the StreamingQuery."""
     reader = spark.readStream.schema(UPLOAD_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     lines = reader.parquet(source_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
