@@ -26,6 +26,7 @@ from custsight.columns import (
 from custsight.errors import InvalidDatesError, MissingColumnsError
 from custsight.functions.dates import parse_day_month_year
 from custsight.functions.derived import recode, row_sum
+from custsight.workspace import materialize
 
 OUTLIER_THRESHOLD = 3.0
 # Z-scores of exactly 3 come out as 2.9999999999999996 or 3.0000000000000004
@@ -226,12 +227,16 @@ def prepare_customers(raw: DataFrame) -> DataFrame:
     """The whole cleaning stage: raw customer rows to the clean profile.
 
     Raises :class:`MissingColumnsError` or :class:`InvalidDatesError` before
-    producing any row.  The result is lazy; callers usually materialize it.
+    producing any row.  The deduplicated, complete rows are written to the
+    shared folder; the returned outlier filter over them is lazy.
     """
     check_required_columns(raw)
     anchor = validate_dates(raw)
     profile = select_profile(raw, anchor)
-    return filter_outliers(drop_incomplete(dedupe_profiles(profile)))
+    # Written once: the z statistics and the row filter both read it, so the
+    # deduplicating shuffle runs a single time.
+    complete = materialize(drop_incomplete(dedupe_profiles(profile)), "complete-profile")
+    return filter_outliers(complete)
 
 
 def validation_report(df: DataFrame, col: str = "Dt_Customer") -> DataFrame:

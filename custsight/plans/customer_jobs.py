@@ -79,11 +79,13 @@ def drop_incomplete_profiles(spark, base):
 
 
 def zscore_columns(spark, base):
-    return cleaning.zscore_columns(drop_incomplete_profiles(spark, base))
+    complete = materialize(drop_incomplete_profiles(spark, base), "complete-profile")
+    return cleaning.zscore_columns(complete)
 
 
 def filter_outliers(spark, base):
-    return cleaning.filter_outliers(drop_incomplete_profiles(spark, base))
+    complete = materialize(drop_incomplete_profiles(spark, base), "complete-profile")
+    return cleaning.filter_outliers(complete)
 
 
 def column_roles(spark, base):
