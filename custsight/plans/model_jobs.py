@@ -57,7 +57,8 @@ def response_points(clean: DataFrame):
     from custsight.columns import NUMERIC_PROFILE_COLUMNS
     numeric = [c for c in NUMERIC_PROFILE_COLUMNS if c != "Response"]
     points, spec = segmentation.feature_points(clean, numeric=numeric, persist=False)
-    return materialize(classify.holdout_split(points), "response-points"), spec
+    split = segmentation.spread(classify.holdout_split(points))
+    return materialize(split, "response-points"), spec
 
 
 def fit_response_model(clean: DataFrame, **params):
