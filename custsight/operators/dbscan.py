@@ -99,20 +99,28 @@ def _neighbour_cells(q: DataFrame, dims: int, reach: int) -> DataFrame:
 
 
 def _propagate(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Connected components: (node, comp) with comp the smallest node id."""
+    """Connected components: (node, comp) with comp the smallest node id.
+
+    Each round takes the smallest label among a node's neighbours and then
+    jumps once through the label table (a node adopts its label's label), so
+    labels travel far in few rounds.  Every round is checkpointed.
+    """
     spark = nodes.sparkSession
     shared_dir(spark)
     und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     und = und.where(F.col("a") != F.col("b")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("comp")).checkpoint()
-    for i in range(MAX_ROUNDS):
+    for _ in range(MAX_ROUNDS):
         cand = (und.join(labels.withColumnRenamed("node", "b"), "b")
                 .groupBy(F.col("a").alias("node")).agg(F.min("comp").alias("nb")))
-        new = (labels.join(cand, "node", "left")
-               .select("node", F.least("comp", F.coalesce("nb", "comp")).alias("comp")))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("comp", "old"), "node") \
-            .where(F.col("comp") != F.col("old")).limit(1).count()
+        step = (labels.join(cand, "node", "left")
+                .select("node", F.least("comp", F.coalesce("nb", "comp")).alias("comp")))
+        hop = step.select(F.col("node").alias("comp"), F.col("comp").alias("comp2"))
+        new = (step.join(hop, "comp", "left")
+               .select("node", F.least("comp", F.coalesce("comp2", "comp")).alias("comp"))
+               .checkpoint())
+        changed = (new.join(labels.withColumnRenamed("comp", "old"), "node")
+                   .where(F.col("comp") != F.col("old")).limit(1).count())
         labels = new
         if changed == 0:
             break
