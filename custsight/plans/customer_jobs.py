@@ -16,8 +16,13 @@ def customers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_profile(spark: SparkSession, base: str) -> DataFrame:
-    """The clean profile of the customer table, written once and read back."""
-    return materialize(cleaning.prepare_customers(customers(spark, base)), "clean-profile")
+    """The clean profile of the customer table as input to later jobs.
+
+    The deduplicated, complete rows are already written by the cleaning
+    stage; the outlier filter over them is a narrow scan, so the result is
+    not written again.
+    """
+    return cleaning.prepare_customers(customers(spark, base))
 
 
 def prepare_customers(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:

@@ -27,3 +27,9 @@ def campaign_acceptance_flags(spark: SparkSession, base: str) -> DataFrame:
 def campaign_response_rates(spark: SparkSession, base: str) -> DataFrame:
     return campaigns.campaign_response_rates(read_table(spark, base, "campaign_contacts"),
                                              read_table(spark, base, "campaigns"))
+
+
+def campaign_roi(spark: SparkSession, base: str) -> DataFrame:
+    """Cost, revenue, profit and return of each campaign from the contact log."""
+    return campaigns.campaign_roi(read_table(spark, base, "campaign_contacts"),
+                                  read_table(spark, base, "campaigns"))

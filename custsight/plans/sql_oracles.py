@@ -338,6 +338,16 @@ SELECT c.campaign_id, c.code, coalesce(contacted, 0) AS contacted,
   CASE WHEN coalesce(answered, 0) > 0 THEN accepted / answered END AS rate
 FROM campaigns c LEFT JOIN per USING (campaign_id)"""
 
+CAMPAIGN_ROI_SQL = """
+WITH r AS (""" + CAMPAIGN_RESPONSE_RATES_SQL.replace("\n", "\n  ") + """)
+SELECT r.campaign_id, r.code, c.name, r.contacted, r.accepted,
+  r.contacted * c.cost_per_contact AS cost, r.accepted * c.revenue_per_accept AS revenue,
+  r.accepted * c.revenue_per_accept - r.contacted * c.cost_per_contact AS profit,
+  CASE WHEN r.contacted * c.cost_per_contact > 0
+       THEN (r.accepted * c.revenue_per_accept - r.contacted * c.cost_per_contact)
+            / (r.contacted * c.cost_per_contact) END AS roi
+FROM r JOIN campaigns c USING (campaign_id)"""
+
 ORACLES: dict[str, str] = {
     "validate_customer_table": VALIDATE_CUSTOMER_TABLE_SQL,
     "invalid_enrolment_dates": INVALID_ENROLMENT_DATES_SQL,
@@ -377,4 +387,5 @@ ORACLES: dict[str, str] = {
     "stream_purchase_rollup": CUSTOMER_SPEND_ROLLUP_SQL,
     "campaign_acceptance_flags": CAMPAIGN_ACCEPTANCE_FLAGS_SQL,
     "campaign_response_rates": CAMPAIGN_RESPONSE_RATES_SQL,
+    "campaign_roi": CAMPAIGN_ROI_SQL,
 }
