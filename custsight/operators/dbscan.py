@@ -83,11 +83,6 @@ def _sq_dist(a: str, b: str, dims: int) -> Column:
                                        for i in range(dims)])
 
 
-def _offsets(dims: int, reach: int) -> DataFrame:
-    rng = F.sequence(F.lit(-reach), F.lit(reach))
-    return [F.explode(rng).alias(f"o{i}") for i in range(dims)]
-
-
 def _neighbour_cells(q: DataFrame, dims: int, reach: int) -> DataFrame:
     """Rows of q expanded with every neighbouring cell coordinate n_c*."""
     out = q

@@ -8,7 +8,6 @@ of counts gives each partition's offset, and each task numbers its own rows.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
