@@ -65,6 +65,11 @@ def fit_response_model(clean: DataFrame, **params):
     """(points with is_test, fitted forest, holdout report)."""
     classify.require_classes(clean)
     points, _ = response_points(clean)
+    return fit_on_points(points, **params)
+
+
+def fit_on_points(points: DataFrame, **params):
+    """Train on the non-test rows of ``points`` and report on the test rows."""
     model = classify.train_forest(points.filter(~F.col("is_test")), **params)
     test = classify.score(points.filter(F.col("is_test")), model)
     test = test.withColumn("prediction", (F.col("Churn_Probability") > 0.5).cast("int"))
