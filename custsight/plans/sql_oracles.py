@@ -186,7 +186,8 @@ counts AS (SELECT "column", bin, count(*) AS n FROM binned GROUP BY ALL),
 grid AS (SELECT "column", lo, hi, CAST(b AS INTEGER) AS bin FROM rng, range(20) t(b))
 SELECT g."column", g.bin,
   CASE WHEN g.hi = g.lo THEN g.lo ELSE g.lo + g.bin * ((g.hi - g.lo) / 20) END AS lo,
-  CASE WHEN g.hi = g.lo THEN g.lo ELSE g.lo + (g.bin + 1) * ((g.hi - g.lo) / 20) END AS hi,
+  CASE WHEN g.hi = g.lo THEN g.lo WHEN g.bin = 19 THEN g.hi
+       ELSE g.lo + (g.bin + 1) * ((g.hi - g.lo) / 20) END AS hi,
   CAST(coalesce(c.n, 0) AS BIGINT) AS count
 FROM grid g LEFT JOIN counts c ON c."column" = g."column" AND c.bin = g.bin""")
 

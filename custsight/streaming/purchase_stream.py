@@ -28,7 +28,15 @@ PURCHASE_SCHEMA = ("purchase_id bigint, customer_id bigint, purchased_at timesta
 LATENESS_DAYS = 30
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _source(spark, source_dir, glob, files_per_batch, cols, recursive=False):
+    # Seen purchase ids grow with the log: keep them in RocksDB (on local disk,
+    # checkpointed) rather than on the heap, unless the session chose a store.
+    if not spark.conf.get(STATE_STORE, None):
+        spark.conf.set(STATE_STORE, ROCKSDB)
     reader = spark.readStream.schema(PURCHASE_SCHEMA)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
