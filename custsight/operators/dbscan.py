@@ -35,11 +35,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custsight.operators.components import connected_components
 from custsight.operators.ranking import positions
 from custsight.workspace import materialize, shared_dir
 
 DEFAULT_COLUMNS = ("Income", "Expenses", "TotalNumPurchases")
-MAX_ROUNDS = 200
 _BITS = 20
 _OFFSET = 1 << (_BITS - 1)
 
@@ -93,33 +93,11 @@ def _neighbour_cells(q: DataFrame, dims: int, reach: int) -> DataFrame:
     return out.withColumn("n_cell", _cell_id([F.col(f"n_c{i}") for i in range(dims)]))
 
 
-def _propagate(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Connected components: (node, comp) with comp the smallest node id.
-
-    Each round takes the smallest label among a node's neighbours and then
-    jumps once through the label table (a node adopts its label's label), so
-    labels travel far in few rounds.  Every round is checkpointed.
-    """
-    spark = nodes.sparkSession
-    shared_dir(spark)
-    und = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    und = und.where(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("comp")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        cand = (und.join(labels.withColumnRenamed("node", "b"), "b")
-                .groupBy(F.col("a").alias("node")).agg(F.min("comp").alias("nb")))
-        step = (labels.join(cand, "node", "left")
-                .select("node", F.least("comp", F.coalesce("nb", "comp")).alias("comp")))
-        hop = step.select(F.col("node").alias("comp"), F.col("comp").alias("comp2"))
-        new = (step.join(hop, "comp", "left")
-               .select("node", F.least("comp", F.coalesce("comp2", "comp")).alias("comp"))
-               .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("comp", "old"), "node")
-                   .where(F.col("comp") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels
+def _components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, comp) for every node; a node without links is its own component."""
+    linked = connected_components(edges)
+    return nodes.join(linked, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("comp")).checkpoint()
 
 
 def dbscan(clean: DataFrame, eps: float = 0.5, min_samples: int = 5,
@@ -194,7 +172,7 @@ def dbscan(clean: DataFrame, eps: float = 0.5, min_samples: int = 5,
     sparse_links = (scand.join(partners, "n_cell").where(_sq_dist("", "p_", dims) <= eps2)
                     .select(F.col("pid").alias("a"), F.col("p_node").alias("b")))
     edges = materialize(cheap.unionByName(sparse_links), "dbscan-edges")
-    comps = _propagate(nodes, edges)
+    comps = _components(nodes, edges)
 
     # --- dense pairs still in different components: enumerate only those -------------
     pending = (dcand.where(F.col("dmax") > eps2).select("cell", "n_cell").distinct()
@@ -210,7 +188,7 @@ def dbscan(clean: DataFrame, eps: float = 0.5, min_samples: int = 5,
             .select((-F.col("cell") - 1).alias("a"), (-F.col("n_cell") - 1).alias("b")).distinct())
     late = materialize(late, "dbscan-late-edges")
     if late.limit(1).count():
-        comps = _propagate(nodes, edges.unionByName(late))
+        comps = _components(nodes, edges.unionByName(late))
 
     # --- cluster numbers: by the smallest (row_id, columns...) core row ---------------
     members = materialize(core.select("pid", "node").join(comps, "node")
