@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custsight.llm import decontaminate, line_dedup, packing, quality, simhash, token_records
+from custsight.llm import (
+    decontaminate, domain_score, html_text, language, line_dedup, packing, pii, quality, simhash, token_records,
+)
 from custsight.llm.tokens import tokenizer_file
 from custsight.sources.tables import read_table
 from custsight.workspace import new_path
@@ -60,3 +62,29 @@ def token_record_files(spark: SparkSession, base: str, tokenizer_dir: str | None
     rows = token_records.read_token_records(spark, folder)
     return token_records.with_global_start(rows).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    return pii.summarize(pii.find_personal_data(read_table(spark, base, "documents")))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones outside a held-out fifth."""
+    docs = read_table(spark, base, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.fit_language_model(docs.where(~held_out))
+    found = language.predict_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def domain_scores(spark: SparkSession, base: str) -> DataFrame:
+    """How close every document is to the documents labelled good and not toxic."""
+    good = read_table(spark, base, "labels").where("quality = 1 and toxic = 0")
+    return domain_score.score_domain(read_table(spark, base, "documents"), good)
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    texts = html_text.extract_main_text(read_table(spark, base, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
