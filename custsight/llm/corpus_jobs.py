@@ -57,11 +57,11 @@ def packed_sequences(spark: SparkSession, base: str, tokenizer_dir: str | None =
 def token_record_files(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as token records, read them back and return a checksum per document."""
     folder = new_path(spark, "token-records")
-    token_records.write_token_records(read_table(spark, base, "documents"),
-                                      tokenizer_file(RECORD_TOKENIZER, tokenizer_dir), RECORD_END, folder)
-    rows = token_records.read_token_records(spark, folder)
-    return token_records.with_global_start(rows).select(
-        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    index = token_records.write_token_records(
+        read_table(spark, base, "documents"), tokenizer_file(RECORD_TOKENIZER, tokenizer_dir), RECORD_END, folder)
+    # Starts are worked out on the index, so that the ids themselves aren't shuffled.
+    rows = token_records.read_token_records(spark, folder, token_records.with_global_start(index))
+    return rows.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def personal_data(spark: SparkSession, base: str) -> DataFrame:

@@ -10,26 +10,54 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces kept by a worker; when there are more, it starts afresh.
-KEPT_PIECES = 700_000
+KEPT_PIECES = 1_000_000
 _SPACED = re.compile(r"\s ")
 _CUT = re.compile(r"(?<!\s) ")
+#: Letters of European languages, which every tokenizer here takes as one run whatever follows.
+_LETTERS = [chr(c) for c in (*range(65, 91), *range(97, 123), *range(0xC0, 0x180)) if chr(c).isalpha()]
+_WORD = re.compile(f"([{''.join(_LETTERS)}]+)([.,]?)")
 
 
 class _Pieces(dict):
-    """Ids of pieces as bytes, encoded when first asked for."""
+    """Ids of pieces as bytes, encoded when first asked for.
 
-    def __init__(self, tokenizer: Tokenizer, prefix: str):
+    Plain words go straight to the tokenizer's model, which is several times faster
+    than encoding them as texts.  ``written`` has how the model's vocabulary spells
+    each letter, taken from the tokenizer itself.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.encode, self.prefix = tokenizer.encode, prefix
+        self.encode, self.model = tokenizer.encode, tokenizer.model
+
+        def spelled(text: str) -> str:
+            if tokenizer.normalizer:
+                text = tokenizer.normalizer.normalize_str(text)
+            return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+        self.written = {ord(c): spelled(c) for c in _LETTERS}
+        self.space = spelled(" a").removesuffix(spelled("a"))
+        self.tails = {tail: self._text(tail) for tail in ("", ".", ",")}
+
+    def _text(self, text: str) -> bytes:
+        return array("I", self.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(self.prefix + piece, add_special_tokens=False).ids
-        self[piece] = found = np.array(ids, dtype="<u4").tobytes()
+        word = _WORD.fullmatch(piece)
+        if not word:
+            found = self._text(" " + piece)
+        elif word[2]:
+            found = self[word[1]] + self.tails[word[2]]
+        else:
+            spelled = self.space + piece.translate(self.written)
+            found = array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
+        self[piece] = found
         return found
 
 
@@ -41,7 +69,7 @@ class TextEncoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
         self.tokenizer = tokenizer
-        self.pieces = _Pieces(tokenizer, " ")
+        self.pieces = _Pieces(tokenizer)
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text as unsigned 32-bit integers; none for null."""
@@ -50,7 +78,7 @@ class TextEncoder:
         first, *rest = _CUT.split(text) if _SPACED.search(text) else text.split(" ")
         if len(self.pieces) > KEPT_PIECES:
             self.pieces.clear()
-        start = np.array(self.tokenizer.encode(first, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        start = array("I", self.tokenizer.encode(first, add_special_tokens=False).ids).tobytes()
         return np.frombuffer(start + b"".join(map(self.pieces.__getitem__, rest)), dtype="<u4")
 
 
