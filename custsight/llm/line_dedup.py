@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custsight.workspace import materialize
+
+#: Join keys that the rows of one line are spread over.
+SPREAD = 32
 _SPACE = " \t\n\v\f\r"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -44,8 +48,12 @@ def shared_line_numbers(docs: DataFrame, min_docs: int = 10, min_chars: int = 1)
     own = lines.groupBy("id", "key", "hash").agg(F.collect_set("at").alias("places"), F.count("at").alias("n"))
     # Equal rows fall together above; each line of a row has one place, so n / places is how many rows there are.
     own = own.withColumn("rows", F.expr("n div size(places)"))
+    own = materialize(own.select("id", "key", "hash", "places", "rows"), "line-hashes")
     shared = own.groupBy("hash").agg(F.sum("rows").alias("docs")).where(F.col("docs") >= min_docs)
-    return (own.join(shared, "hash").groupBy("id", "key")
+    # A line may be in a third of all documents, so its rows are spread over several join keys.
+    shared = shared.select("hash", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    own = own.withColumn("part", F.pmod("key", F.lit(SPREAD)).cast("int"))
+    return (own.join(shared, ["hash", "part"]).groupBy("id", "key")
             .agg(F.flatten(F.collect_list("places")).alias("dropped")))
 
 

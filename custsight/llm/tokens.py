@@ -21,7 +21,9 @@ _SPACED = re.compile(r"\s ")
 _CUT = re.compile(r"(?<!\s) ")
 #: Letters of European languages, which every tokenizer here takes as one run whatever follows.
 _LETTERS = [chr(c) for c in (*range(65, 91), *range(97, 123), *range(0xC0, 0x180)) if chr(c).isalpha()]
-_WORD = re.compile(f"([{''.join(_LETTERS)}]+)([.,]?)")
+#: Such a word and the punctuation after it, except apostrophes, which may start a contraction.
+_WORD = re.compile(f"([{''.join(_LETTERS)}]+)([!-&(-/:-@[-`{{-~]*)")
+_TWO_LINES = re.compile(r"(\S+)\n(\S+)")
 
 
 class _Pieces(dict):
@@ -29,11 +31,13 @@ class _Pieces(dict):
 
     Plain words go straight to the tokenizer's model, which is several times faster
     than encoding them as texts.  ``written`` has how the model's vocabulary spells
-    each letter, taken from the tokenizer itself.
+    each letter, taken from the tokenizer itself.  ``prefix`` is what stands before
+    each piece in the text, a space or nothing.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, prefix: str = " "):
         super().__init__()
+        self.prefix = prefix
         self.encode, self.model = tokenizer.encode, tokenizer.model
 
         def spelled(text: str) -> str:
@@ -42,8 +46,10 @@ class _Pieces(dict):
             return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
         self.written = {ord(c): spelled(c) for c in _LETTERS}
-        self.space = spelled(" a").removesuffix(spelled("a"))
-        self.tails = {tail: self._text(tail) for tail in ("", ".", ",")}
+        self.before = spelled(prefix + "a").removesuffix(spelled("a"))
+        self.newline = self._text("\n")
+        self.tails: dict[str, bytes] = {}
+        self.starts = _Pieces(tokenizer, "") if prefix else self
 
     def _text(self, text: str) -> bytes:
         return array("I", self.encode(text, add_special_tokens=False).ids).tobytes()
@@ -51,11 +57,16 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         word = _WORD.fullmatch(piece)
         if not word:
-            found = self._text(" " + piece)
-        elif word[2]:
-            found = self[word[1]] + self.tails[word[2]]
+            if lines := _TWO_LINES.fullmatch(piece):
+                # The end of a line and the start of the next: hardly ever seen again as a whole.
+                return self[lines[1]] + self.newline + self.starts[lines[2]]
+            found = self._text(self.prefix + piece)
+        elif tail := word[2]:
+            if tail not in self.tails:
+                self.tails[tail] = self._text(tail)
+            found = self[word[1]] + self.tails[tail]
         else:
-            spelled = self.space + piece.translate(self.written)
+            spelled = self.before + piece.translate(self.written)
             found = array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
         self[piece] = found
         return found
@@ -76,8 +87,10 @@ class TextEncoder:
         if not text:
             return np.empty(0, dtype="<u4")
         first, *rest = _CUT.split(text) if _SPACED.search(text) else text.split(" ")
-        if len(self.pieces) > KEPT_PIECES:
-            self.pieces.clear()
+        for kept in (self.pieces, self.pieces.starts):
+            if len(kept) > KEPT_PIECES:
+                kept.clear()
+                kept.tails.clear()
         start = array("I", self.tokenizer.encode(first, add_special_tokens=False).ids).tobytes()
         return np.frombuffer(start + b"".join(map(self.pieces.__getitem__, rest)), dtype="<u4")
 
