@@ -117,7 +117,8 @@ def score_domain(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     wanted = target_ids.select("doc_id").distinct().withColumn("in_target", F.lit(True))
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left").select(
+    # The target grows with the documents, so the join is planned for that at every size.
+    texts = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left").select(
         "text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
     sums = count_grams(texts).toPandas()
     table = np.zeros((ORDERS * SLOTS, 2), dtype=np.float32)
