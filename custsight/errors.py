@@ -12,14 +12,13 @@ class MissingColumnsError(CustomerDataError):
 
 
 class InvalidDatesError(CustomerDataError):
-    def __init__(self, column, count, sample_ids):
+    """``path`` holds a parquet table with every offending row."""
+
+    def __init__(self, column, count, path):
         self.column = column
         self.count = count
-        self.sample_ids = list(sample_ids)
-        super().__init__(
-            f"{count} rows have a missing or invalid {column}; "
-            f"IDs include {self.sample_ids}"
-        )
+        self.path = path
+        super().__init__(f"{count} rows have a missing or invalid {column}; all of them are in {path}")
 
 
 class InsufficientDataError(CustomerDataError):

@@ -26,7 +26,7 @@ from custsight.columns import (
 from custsight.errors import InvalidDatesError, MissingColumnsError
 from custsight.functions.dates import parse_day_month_year
 from custsight.functions.derived import recode, row_sum
-from custsight.workspace import materialize
+from custsight.workspace import materialize, new_path
 
 OUTLIER_THRESHOLD = 3.0
 # Z-scores of exactly 3 come out as 2.9999999999999996 or 3.0000000000000004
@@ -209,17 +209,18 @@ def filter_outliers(profile: DataFrame, cols=NUMERICAL_COLUMNS,
     return joined.filter(~any_outlier).select(*profile.columns)
 
 
-def validate_dates(df: DataFrame, col: str = "Dt_Customer", sample: int = 20):
+def validate_dates(df: DataFrame, col: str = "Dt_Customer"):
     """Fail on any missing or invalid enrolment date; return the latest valid date.
 
     One aggregate pass reads only ``ID`` and the date column.  The error
-    carries the count and a bounded sample of IDs.
+    carries the count and the path of a table with all of these rows.
     """
     day = enrolment_date(df, col)
     row = df.agg(F.count_if(day.isNull()).alias("bad"), F.max(day).alias("anchor")).first()
     if row["bad"]:
-        ids = [r["ID"] for r in df.filter(day.isNull()).select("ID").limit(sample).collect()]
-        raise InvalidDatesError(col, row["bad"], ids)
+        path = new_path(df.sparkSession, "invalid-dates")
+        df.filter(day.isNull()).write.parquet(path)
+        raise InvalidDatesError(col, row["bad"], path)
     return row["anchor"]
 
 

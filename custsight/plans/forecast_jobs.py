@@ -51,6 +51,11 @@ def forecast_spend(spark: SparkSession, base: str, output: str | None = None) ->
     return materialize(fc.trend_forecast(series), "forecast", output)
 
 
+def forecast_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Error and band coverage of the spend forecast on the last six months of history."""
+    return materialize(fc.forecast_accuracy(materialize(monthly_totals(spark, base), "monthly")), "accuracy")
+
+
 def _keyed_forecast(series: DataFrame, keys, value_type: str, name: str,
                     output: str | None) -> DataFrame:
     series = materialize(series, name + "-series")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custsight.operators import classify, features, segmentation
+from custsight.operators import classify, features, profiling, segment_stats, segmentation
 from custsight.operators.dbscan import dbscan
 from custsight.operators.pca import pca_importance as pca_rank
 from custsight.plans.customer_jobs import clean_profile
@@ -92,3 +92,13 @@ def score_customers(spark: SparkSession, base: str) -> DataFrame:
     clean = clean_profile(spark, base)
     points, model, _ = fit_response_model(clean)
     return classify.score(points, model).select(*features.profile_keep(clean), "Churn_Probability")
+
+
+def response_probability_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Clean customers by predicted response probability, in twenty equal bins."""
+    return profiling.histograms(predict_response(spark, base), ["Churn_Probability"]).drop("column")
+
+
+def segment_response_lift(spark: SparkSession, base: str) -> DataFrame:
+    """Response rate of each segment against the overall rate."""
+    return segment_stats.response_lift(segment_customers(spark, base))

@@ -273,17 +273,17 @@ lin AS (
 """
 FUTURE_DATES_SQL = with_clean(_SERIES + "SELECT ds, is_future FROM dates")
 LINEAR_SPEND_FORECAST_SQL = with_clean(_SERIES + """
-SELECT ds, y, yhat, yhat - 1.2815515655446004 * s AS yhat_lower,
-  yhat + 1.2815515655446004 * s AS yhat_upper FROM lin""")
+SELECT ds, y, yhat, yhat - 1.2816 * s AS yhat_lower,
+  yhat + 1.2816 * s AS yhat_upper FROM lin""")
 ACTUAL_VS_FORECAST_SQL = with_clean(_SERIES + """
-SELECT ds, y AS actual, yhat, yhat - 1.2815515655446004 * s AS yhat_lower,
-  yhat + 1.2815515655446004 * s AS yhat_upper FROM lin""")
+SELECT ds, y AS actual, yhat, yhat - 1.2816 * s AS yhat_lower,
+  yhat + 1.2816 * s AS yhat_upper FROM lin""")
 FORECAST_TAIL_SQL = with_clean(_SERIES + """
-SELECT ds, yhat, yhat - 1.2815515655446004 * s AS yhat_lower,
-  yhat + 1.2815515655446004 * s AS yhat_upper FROM lin ORDER BY ds DESC LIMIT 12""")
+SELECT ds, yhat, yhat - 1.2816 * s AS yhat_lower,
+  yhat + 1.2816 * s AS yhat_upper FROM lin ORDER BY ds DESC LIMIT 12""")
 FORECAST_ENDPOINT_SQL = with_clean(_SERIES + """
-SELECT ds, yhat, yhat - 1.2815515655446004 * s AS yhat_lower,
-  yhat + 1.2815515655446004 * s AS yhat_upper FROM lin ORDER BY ds DESC LIMIT 1""")
+SELECT ds, yhat, yhat - 1.2816 * s AS yhat_lower,
+  yhat + 1.2816 * s AS yhat_upper FROM lin ORDER BY ds DESC LIMIT 1""")
 
 DEDUPE_PURCHASES_SQL = "SELECT DISTINCT * FROM purchases"
 MONTHLY_CATEGORY_SPEND_SQL = """
@@ -340,14 +340,14 @@ SELECT c.campaign_id, c.code, coalesce(contacted, 0) AS contacted,
 FROM campaigns c LEFT JOIN per USING (campaign_id)"""
 
 CAMPAIGN_ROI_SQL = """
-WITH r AS (""" + CAMPAIGN_RESPONSE_RATES_SQL.replace("\n", "\n  ") + """)
-SELECT r.campaign_id, r.code, c.name, r.contacted, r.accepted,
-  r.contacted * c.cost_per_contact AS cost, r.accepted * c.revenue_per_accept AS revenue,
-  r.accepted * c.revenue_per_accept - r.contacted * c.cost_per_contact AS profit,
-  CASE WHEN r.contacted * c.cost_per_contact > 0
-       THEN (r.accepted * c.revenue_per_accept - r.contacted * c.cost_per_contact)
-            / (r.contacted * c.cost_per_contact) END AS roi
-FROM r JOIN campaigns c USING (campaign_id)"""
+WITH r AS (""" + CAMPAIGN_RESPONSE_RATES_SQL.replace("\n", "\n  ") + """),
+sums AS (SELECT c.campaign_id, c.name,
+    (SELECT count(*) FROM campaign_contacts t WHERE t.campaign_id = c.campaign_id) * c.cost_per_contact AS cost,
+    r.accepted * c.revenue_per_accept AS revenue
+  FROM r JOIN campaigns c USING (campaign_id))
+SELECT r.campaign_id, r.code, s.name, r.contacted, r.accepted, s.cost, s.revenue,
+  s.revenue - s.cost AS profit, CASE WHEN s.cost > 0 THEN (s.revenue - s.cost) / s.cost END AS roi
+FROM r JOIN sums s USING (campaign_id)"""
 
 ORACLES: dict[str, str] = {
     "validate_customer_table": VALIDATE_CUSTOMER_TABLE_SQL,

@@ -82,8 +82,8 @@ def start_monthly(spark: SparkSession, source_dir: str, table: str, late_table:
                   closed_table: str, checkpoint: str, glob: str | None = None,
                   files_per_batch: int | None = None, lateness_days: int = LATENESS_DAYS,
                   available_now: bool = True, recursive: bool = False):
-    cols = ["purchase_id", "category", "purchased_at", "recorded_at", "amount"]
-    rows = _source(spark, source_dir, glob, files_per_batch, cols, recursive)
+    # Late rows are kept with all their columns.
+    rows = _source(spark, source_dir, glob, files_per_batch, ["*"], recursive)
     unique = rows.dropDuplicates(["purchase_id"])
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:

@@ -36,7 +36,8 @@ def test_invalid_dates_fail_the_job(spark):
                            {"ID": 5}])
     with pytest.raises(InvalidDatesError) as err:
         cleaning.prepare_customers(df)
-    assert err.value.count == 4 and sorted(err.value.sample_ids) == [1, 2, 3, 4]
+    assert err.value.count == 4
+    assert sorted(r.ID for r in spark.read.parquet(err.value.path).collect()) == [1, 2, 3, 4]
     listed = cleaning.invalid_enrolment_dates(df).collect()
     assert sorted(r["ID"] for r in listed) == [1, 2, 3, 4]
 
