@@ -33,9 +33,12 @@ def segment_sweep(spark: SparkSession, base: str) -> DataFrame:
 
 
 def segment_customers(spark: SparkSession, base: str, k: int | None = None,
-                      output: str | None = None) -> DataFrame:
-    """Clean profile plus Cluster (k by best silhouette unless given), written out."""
-    segmented, _, _ = segmentation.segment(clean_profile(spark, base), k, restarts=RESTARTS)
+                      output: str | None = None, columns: list[str] | None = None) -> DataFrame:
+    """Clean profile plus Cluster (k by best silhouette unless given), written out.
+
+    ``columns`` picks the profile columns to segment by, all by default.
+    """
+    segmented, _, _ = segmentation.segment(clean_profile(spark, base), k, restarts=RESTARTS, columns=columns)
     return materialize(segmented, "segmented", output)
 
 
