@@ -209,15 +209,20 @@ def label_texts(model: LanguageModel, texts: list[str]) -> np.ndarray:
 
 def fit_language_model(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS,
                        sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
-    """Learn from a fixed random choice of ``labelled`` (text, lang) rows, whole texts.
+    """Learn from a fixed random choice of different ``labelled`` (text, lang) rows, whole texts.
 
     At most ``sample_texts`` texts of at most ``sample_chars`` characters are taken, so
-    the driver never holds more.  Rows without a language or text are left out.
+    the driver never holds more.  Repeated rows count once.  Rows without a language or
+    text are left out.
     """
-    rows = (labelled.select("text", "lang").where("lang is not null and text is not null")
-            .where(F.length("text") <= sample_chars)
-            .orderBy(F.xxhash64("text"), "lang").limit(sample_texts).collect())
-    return learn_languages([r.text for r in rows], [r.lang for r in rows])
+    rows = (labelled.select("text", "lang", F.xxhash64("text").alias("key"))
+            .where("lang is not null and text is not null").where(F.length("text") <= sample_chars))
+    # Keys are chosen first, so that no task sends texts that are not taken.
+    last = (rows.select("key", "lang").distinct().orderBy("key", "lang").limit(sample_texts)
+            .agg(F.max("key")).first()[0])
+    taken = (rows.where(F.col("key") <= F.lit(last).cast("long")).groupBy("key", "lang")
+             .agg(F.min("text").alias("text")).orderBy("key", "lang").limit(sample_texts).collect())
+    return learn_languages([r.text for r in taken], [r.lang for r in taken])
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
