@@ -28,6 +28,16 @@ def _text_lines() -> Column:
     return F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1)
 
 
+def _without(lines: Column, dropped: Column) -> Column:
+    """The other lines joined again, in time that grows with their number and not with its square."""
+    def joined(own: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), dropped)
+        return F.array_join(F.transform(places, lambda at: F.get(own, at)), "\n")
+
+    # The array of one element names the lines, so that they are split once.
+    return F.get(F.transform(F.array(lines), joined), F.lit(0))
+
+
 def _document_key(docs: DataFrame) -> list[Column]:
     """Equal for rows with the same doc_id and text, which lose the same lines."""
     return [F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("id"),
@@ -42,7 +52,9 @@ def shared_line_numbers(docs: DataFrame, min_docs: int = 10, min_chars: int = 1)
     """
     key = F.col("line.key")
     lines = F.transform(_text_lines(), lambda line, at: F.struct(at.alias("at"), line_key(line).alias("key")))
-    lines = (docs.select(*_document_key(docs), F.explode(lines).alias("line"))
+    # A select of its own hashes each text once; beside explode it would be once a line.
+    lines = (docs.select(*_document_key(docs), lines.alias("lines"))
+             .select("id", "key", F.explode("lines").alias("line"))
              .where(F.length(key) >= min_chars)
              .select("id", "key", F.col("line.at").alias("at"), F.unhex(F.md5(key)).alias("hash")))
     own = lines.groupBy("id", "key", "hash").agg(F.collect_set("at").alias("places"), F.count("at").alias("n"))
@@ -72,7 +84,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     rows = rows.join(shared, ["id", "key"], "left")
     lines = F.split(F.coalesce(F.col("row.text"), F.lit("")), "\n", -1)
     kept = F.when(F.col("dropped").isNull(), F.coalesce(F.col("row.text"), F.lit(""))).otherwise(
-        F.array_join(F.filter(lines, lambda line, at: ~F.array_contains(F.col("dropped"), at)), "\n"))
+        _without(lines, F.col("dropped")))
     rows = rows.withColumn("n_lines", F.size(lines).cast("long")).withColumn(
         "row", F.col("row").withField("text", kept))
     if "n_chars" in docs.columns:
