@@ -1,9 +1,7 @@
 """Structured Streaming jobs: upload ingest and purchase-log rollups.
 
-Each job reads its source folder incrementally, keeps progress (and, where
-needed, seen keys) in a checkpoint, and publishes results as versioned
-snapshots written inside ``foreachBatch``.  A snapshot is named after its
-batch id and derived from the previous committed snapshot, so a batch replayed
-after a failure rewrites the same snapshot: restarts neither lose nor double
+Each job reads its source folder incrementally and keeps progress (and, where
+needed, seen keys) in a checkpoint.  Every micro-batch writes its own partial
+result, and reading a table combines them, so restarts neither lose nor double
 count rows.
 """

@@ -2,11 +2,11 @@
 
 Micro-batches hold whole files (the source delivers each file's lines
 together).  Each batch is parsed with the batch parser, its rejected lines go
-to a quarantine folder named after the batch id, and the accepted rows are
-merged into the previous snapshot by latest (uploaded_at, upload_id,
-line_no).  That merge is associative, commutative and idempotent, so the final
-table equals the batch merge over all lines whatever the arrival order, and a
-file arriving after a later-stamped one cannot override it.
+to the quarantine table, and of its accepted rows the latest of each ID by
+(uploaded_at, upload_id, line_no) are written.  Reading the table merges the
+batches the same way.  That merge is associative, commutative and idempotent,
+so the table equals the batch merge over all lines whatever the arrival order, and
+a file arriving after a later-stamped one cannot override it.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from custsight.sources import uploads
-from custsight.streaming import snapshots
+from custsight.streaming.batches import read_batches, write_batch
 
 UPLOAD_SCHEMA = ("upload_id bigint, file_name string, uploaded_at timestamp, "
                  "line_no int, line string")
@@ -33,22 +33,22 @@ def start(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
         reader = reader.option("recursiveFileLookup", "true")
     lines = reader.parquet(source_dir)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = uploads.parse_uploads(batch).persist()
         try:
-            uploads.rejected_lines(parsed).write.mode("overwrite").parquet(
-                f"{quarantine}/batch={batch_id}")
-            accepted = uploads.accepted_rows(parsed)
-            prev = snapshots.previous(spark, table, batch_id)
-            rows = accepted if prev is None else prev.unionByName(accepted)
-            snapshots.write_version(uploads.merge_by_id(rows), table, batch_id)
+            write_batch(uploads.rejected_lines(parsed), quarantine, batch_id)
+            write_batch(uploads.merge_by_id(uploads.accepted_rows(parsed)), table, batch_id)
         finally:
             parsed.unpersist()
 
-    writer = lines.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(add_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    return snapshots.read_latest(spark, table)
+    """The latest row of every ID over all batches so far; no rows before the first."""
+    rows = read_batches(spark, table)
+    if rows is None:
+        rows = uploads.accepted_rows(uploads.parse_uploads(spark.createDataFrame([], UPLOAD_SCHEMA)))
+    return uploads.merge_by_id(rows)

@@ -6,11 +6,10 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from custsight.operators import purchases
 from custsight.sources import uploads
 from custsight.streaming import purchase_stream, upload_stream
+from custsight.streaming.batches import read_batches, write_batch
 from tests.test_logs import PDDL, _p
 from tests.test_uploads import HEADER, VALUES, _line, _table
 
@@ -19,6 +18,12 @@ def _write(df, folder, name):
     df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, name))
 
 
+def _at(purchase, when):
+    row = list(_p(purchase, 7, 1))
+    row[2] = row[3] = when
+    return tuple(row)
+
+
 def test_upload_stream_resumes_without_loss_or_double_counting(spark):
     root = tempfile.mkdtemp(prefix="stream-uploads-")
     src = os.path.join(root, "src")
@@ -42,7 +47,7 @@ def test_upload_stream_resumes_without_loss_or_double_counting(spark):
     want = {r["ID"]: r["Recency"] for r in
             uploads.merge_by_id(uploads.accepted_rows(uploads.parse_uploads(everything))).collect()}
     assert got == want == {7: 1, 8: 58}
-    quarantined = spark.read.parquet(f"{root}/quarantine").collect()
+    quarantined = read_batches(spark, f"{root}/quarantine").collect()
     assert len(quarantined) == 1
 
 
@@ -71,4 +76,36 @@ def test_monthly_stream_sets_late_rows_aside(spark):
     got = {(r["category"], r["ds"]): (r["amount"], r["purchases"])
            for r in purchase_stream.read_monthly(spark, f"{root}/t").collect()}
     assert got == {("wines", dt.date(2024, 1, 1)): (10.0, 1), ("fish", dt.date(2024, 1, 1)): (4.0, 1)}
-    assert spark.read.parquet(f"{root}/late").where(F.col("purchase_id") == 2).count() == 1
+    late = read_batches(spark, f"{root}/late").collect()
+    assert [r.purchase_id for r in late] == [2] and late[0].asDict().keys() >= {"note", "recorded_at", "store_code"}
+
+
+def test_months_are_closed_once_over_restarts(spark):
+    root = tempfile.mkdtemp(prefix="stream-closing-")
+    src = os.path.join(root, "src")
+    args = (spark, src, f"{root}/t", f"{root}/late", f"{root}/closed", f"{root}/ckpt")
+    closed = []
+    # Purchases of January, then one recorded in mid-March, then one in June.
+    days = [dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 15), dt.datetime(2024, 6, 1)]
+    for name, row in zip("abc", map(_at, (1, 2, 3), days)):
+        _write(spark.createDataFrame([row], PDDL), src, name)
+        purchase_stream.start_monthly(*args, recursive=True).awaitTermination()
+        closed.append(sorted(r.ds.month for r in read_batches(spark, f"{root}/closed").collect()))
+    assert closed == [[], [1], [1, 3]]
+    assert purchase_stream.read_monthly(spark, f"{root}/t").count() == 3
+
+
+def test_a_replayed_batch_counts_once(spark, tmp_path):
+    table = str(tmp_path / "table")
+    assert read_batches(spark, table) is None
+    for batch, n in [(0, 5), (1, 7), (1, 3)]:
+        write_batch(spark.range(n), table, batch)
+    os.makedirs(f"{table}/{2:012d}-1")  # a batch that hasn't ended
+    assert read_batches(spark, table).count() == 8
+    assert read_batches(spark, table, before=1).count() == 5
+
+
+def test_tables_before_the_first_batch_are_empty(spark, tmp_path):
+    table = str(tmp_path / "none")
+    for read in (purchase_stream.read_rollup, purchase_stream.read_monthly, upload_stream.read_table):
+        assert read(spark, table).count() == 0
