@@ -40,6 +40,8 @@ from custsight.operators.ranking import positions
 from custsight.workspace import materialize, shared_dir
 
 DEFAULT_COLUMNS = ("Income", "Expenses", "TotalNumPurchases")
+#: As many coordinates of _BITS bits as one cell number holds.
+MAX_COLUMNS = 3
 _BITS = 20
 _OFFSET = 1 << (_BITS - 1)
 
@@ -102,7 +104,9 @@ def _components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def dbscan(clean: DataFrame, eps: float = 0.5, min_samples: int = 5,
            cols=DEFAULT_COLUMNS) -> DataFrame:
-    """Clean rows plus ``Cluster`` (0, 1, ... or -1 for noise)."""
+    """Clean rows plus ``Cluster`` (0, 1, ... or -1 for noise), by one to three columns."""
+    if not 1 <= len(cols) <= MAX_COLUMNS:
+        raise ValueError(f"DBSCAN takes 1 to {MAX_COLUMNS} columns, not {len(cols)}")
     spark = clean.sparkSession
     shared_dir(spark)
     dims = len(cols)
@@ -152,15 +156,17 @@ def dbscan(clean: DataFrame, eps: float = 0.5, min_samples: int = 5,
     nodes = core.select("node").distinct()
 
     # --- cheap dense-dense links: a member row sees the other cell entirely within eps ----
-    dq = core.where("dense").select("pid", "cell", *ccols, *xcols)
-    dcand = _neighbour_cells(dq, dims, reach).where(F.col("n_cell") != F.col("cell"))
-    dcand = dcand.join(cells.where(F.col("n") >= min_samples).select(F.col("cell").alias("n_cell")),
-                       "n_cell")
+    # Pairs of cells are found first, so that rows meet only dense neighbours that exist.
+    full_cells = cells.where(F.col("n") >= min_samples).select("cell", *ccols)
+    near = (_neighbour_cells(full_cells, dims, reach).where(F.col("n_cell") != F.col("cell"))
+            .join(full_cells.select(F.col("cell").alias("n_cell")), "n_cell")
+            .select("cell", "n_cell", *[f"n_{c}" for c in ccols]))
+    dcand = core.where("dense").select("cell", *xcols).join(near, "cell")
     dmin2, dmax2 = _box_dist("", dims, side, "n_")
     dcand = dcand.withColumn("dmin", dmin2).withColumn("dmax", dmax2).where(F.col("dmin") <= eps2)
-    dcand = materialize(dcand.select("cell", "n_cell", "dmax"), "dbscan-dense-candidates")
+    dcand = materialize(dcand.groupBy("cell", "n_cell").agg(F.min("dmax").alias("dmax")), "dbscan-dense-pairs")
     cheap = dcand.where(F.col("dmax") <= eps2).select(
-        (-F.col("cell") - 1).alias("a"), (-F.col("n_cell") - 1).alias("b")).distinct()
+        (-F.col("cell") - 1).alias("a"), (-F.col("n_cell") - 1).alias("b"))
 
     # --- links of sparse core rows: enumerate partners among core rows ---------------
     sq_core = core.where(~F.col("dense"))
@@ -170,12 +176,12 @@ def dbscan(clean: DataFrame, eps: float = 0.5, min_samples: int = 5,
     partners = core.select(F.col("pid").alias("p_pid"), F.col("cell").alias("n_cell"),
                            F.col("node").alias("p_node"), *[F.col(x).alias(f"p_{x}") for x in xcols])
     sparse_links = (scand.join(partners, "n_cell").where(_sq_dist("", "p_", dims) <= eps2)
-                    .select(F.col("pid").alias("a"), F.col("p_node").alias("b")))
+                    .select(F.col("pid").alias("a"), F.col("p_node").alias("b")).distinct())
     edges = materialize(cheap.unionByName(sparse_links), "dbscan-edges")
     comps = _components(nodes, edges)
 
     # --- dense pairs still in different components: enumerate only those -------------
-    pending = (dcand.where(F.col("dmax") > eps2).select("cell", "n_cell").distinct()
+    pending = (dcand.where(F.col("dmax") > eps2).select("cell", "n_cell")
                .join(comps.select((-F.col("node") - 1).alias("cell"), F.col("comp").alias("ca")), "cell")
                .join(comps.select((-F.col("node") - 1).alias("n_cell"), F.col("comp").alias("cb")),
                      "n_cell")

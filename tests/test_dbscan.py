@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from custsight.operators.dbscan import dbscan
 
@@ -50,3 +51,18 @@ def test_matches_brute_force_with_duplicates_and_noise(spark):
     want = brute(x, 0.5, 5, keys)
     assert [got[i] for i in range(len(rows))] == want.tolist()
     assert -1 in want and want.max() >= 2
+
+
+def test_thousands_of_rows_in_one_cell(spark):
+    # Two crowds of equal spending, each in a cell of its own, and a customer far from both.
+    rows = [(i, 1000.0 + i % 7, 50, 5) for i in range(4000)] + [(i, 9000.0 + i % 7, 90, 9) for i in range(4000, 7000)]
+    df = spark.createDataFrame([*rows, (7000, 5000.0, 10, 70)],
+                               "row_id long, Income double, Expenses bigint, TotalNumPurchases bigint")
+    got = {(r.Cluster, r["count"]) for r in dbscan(df).groupBy("Cluster").count().collect()}
+    assert got == {(0, 4000), (1, 3000), (-1, 1)}
+
+
+def test_too_many_columns_are_refused(spark):
+    df = spark.createDataFrame([(1, 1, 1, 1, 1)], "row_id long, a long, b long, c long, d long")
+    with pytest.raises(ValueError):
+        dbscan(df, cols=("a", "b", "c", "d"))
