@@ -124,7 +124,6 @@ class PassageIndex:
         hit = np.repeat(first - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
         item, place = self.items[hit], self.places[hit]
         diagonal = np.repeat(at, count) - place
-        # Each hit counts in two overlapping bands, so some band holds all diagonals of a passage.
         enough = (np.bincount(item, minlength=len(self.needed)) >= self.needed)[item]
         if not enough.any():
             return []
@@ -172,11 +171,12 @@ def _trim(codes: np.ndarray) -> np.ndarray:
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[tuple[list, PassageIndex]]:
     """(ids, index) for parts of the benchmark of about ``block_chars`` characters."""
+    benchmark = benchmark.select("item_id", "text").distinct()
     total = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = -(-total // block_chars)
     for part in range(parts):
         own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        rows = own.select("item_id", "text").orderBy("item_id", "text").collect()
+        rows = own.orderBy("item_id", "text").collect()
         yield [r.item_id for r in rows], PassageIndex([r.text for r in rows])
 
 
@@ -195,8 +195,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame,
 
     ``start`` and ``end`` are characters of the text; the best place is given where
     an item appears more than once.  Null texts hold nothing; items shorter than
-    eight characters are never found.  Repeated rows give repeated results, and other
-    columns are ignored.  The benchmark is searched in blocks of bounded size, one
+    eight characters are never found.  Repeated documents give repeated results, repeated
+    benchmark rows count once, and other columns are ignored.  The benchmark is searched in blocks of bounded size, one
     pass over the documents each.
     """
     ship_package(docs.sparkSession)

@@ -134,6 +134,14 @@ def test_shared_lines_are_dropped(spark, odd, empty):
     assert line_dedup.drop_shared_lines(empty).count() == 0
 
 
+def test_a_very_long_text_loses_very_many_lines(spark):
+    # Compared line by line with all dropped ones, this would take many minutes.
+    lines = [x for i in range(30_000) for x in ("All rights reserved.", f"own {i}")]
+    docs = documents(spark, [(i, "all rights reserved.") for i in range(9)] + [(9, "\n".join(lines))])
+    got = {r.doc_id: r.text for r in line_dedup.drop_shared_lines(docs).collect()}
+    assert got == {**{i: "" for i in range(9)}, 9: "\n".join(lines[1::2])}
+
+
 def test_benchmark_passages_with_edits(spark, odd, empty):
     rng = random.Random(1)
     items = [" ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(25)) for _ in range(5)]
@@ -148,6 +156,8 @@ def test_benchmark_passages_with_edits(spark, odd, empty):
     assert dict(texts)[60][place[60].start:place[60].end] == items[0].upper() and place[61].edits >= 4
     kept = decontaminate.drop_contaminated(documents(spark, texts), bench)
     assert kept.count() == len(texts) - 3 and kept.columns == empty.columns
+    twice = decontaminate.find_benchmark_passages(documents(spark, texts), bench.unionByName(bench))
+    assert twice.count() == 3
     assert decontaminate.find_benchmark_passages(odd[1], bench.limit(0)).count() == 0
     assert decontaminate.find_benchmark_passages(empty, bench).count() == 0
 
