@@ -349,7 +349,7 @@ SELECT r.campaign_id, r.code, s.name, r.contacted, r.accepted, s.cost, s.revenue
   s.revenue - s.cost AS profit, CASE WHEN s.cost > 0 THEN (s.revenue - s.cost) / s.cost END AS roi
 FROM r JOIN sums s USING (campaign_id)"""
 
-ORACLES: dict[str, str] = {
+REFERENCE_SQL: dict[str, str] = {
     "validate_customer_table": VALIDATE_CUSTOMER_TABLE_SQL,
     "invalid_enrolment_dates": INVALID_ENROLMENT_DATES_SQL,
     "parse_enrolment_date": PARSE_ENROLMENT_DATE_SQL,

@@ -2,8 +2,8 @@
 
 Jobs cut long lineages by writing a table to the folder the cluster names in
 ``spark.checkpoint.dir``.  That folder must be shared storage visible to every
-executor.  Only a local-mode session with no setting gets a private temporary
-folder, which is what tests use.
+executor.  Without the setting, a folder in the session's warehouse takes its
+place, which executors share too.
 """
 
 from __future__ import annotations
@@ -15,21 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating one only in local mode."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder, by default one in its warehouse."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if path:
-        return path.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage such as "
-            "an HDFS or object-store folder"
-        )
-    path = tempfile.mkdtemp(prefix="custsight-")
-    spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/custsight-work"
+        spark.sparkContext.setCheckpointDir(path)
+        spark.conf.set("spark.checkpoint.dir", path)
+    return path.rstrip("/")
 
 
 def new_path(spark: SparkSession, name: str) -> str:

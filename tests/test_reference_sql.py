@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from custsight.plans import (
-    customer_jobs, forecast_jobs, log_jobs, sql_oracles, stream_jobs,
+    customer_jobs, forecast_jobs, log_jobs, reference_sql, stream_jobs,
 )
 from tests.compare import assert_same, duck
 
@@ -19,9 +19,9 @@ def job(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", sorted(sql_oracles.ORACLES))
+@pytest.mark.parametrize("name", sorted(reference_sql.REFERENCE_SQL))
 def test_matches_reference_sql(spark, sf001, name):
-    expected = duck(sql_oracles.ORACLES[name], sf001)
+    expected = duck(reference_sql.REFERENCE_SQL[name], sf001)
     assert_same(job(name)(spark, sf001), expected)
 
 
@@ -39,4 +39,4 @@ ODD_SAFE = ["invalid_enrolment_dates", "parse_enrolment_date", "tenure_days", "r
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     import os
     base = os.path.join(data_root, "odd")
-    assert_same(job(name)(spark, base), duck(sql_oracles.ORACLES[name], base))
+    assert_same(job(name)(spark, base), duck(reference_sql.REFERENCE_SQL[name], base))
