@@ -20,7 +20,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/custsight-work"
         spark.sparkContext.setCheckpointDir(path)
-        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
