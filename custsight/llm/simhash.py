@@ -188,11 +188,12 @@ def fingerprint_links(prints: DataFrame, anchor_block: int = ANCHOR_BLOCK) -> Da
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, seed: int = 42) -> DataFrame:
-    """Group near-duplicate documents: (doc_id, text_key, fp, component_id), one row per row of ``docs``.
+    """Group near-duplicate documents: (doc_id, text_key, fp, component, component_id), one row per row of ``docs``.
 
-    ``component_id`` is the smallest doc_id that chains of links reach, the
-    document itself included.  ``text_key`` tells apart rows that share a
-    doc_id.  Null and empty texts have fingerprint zero and are linked like any
+    ``component`` is the group's own key, the smallest fingerprint that chains of
+    links reach, and ``component_id`` the smallest doc_id in the group.  Groups can
+    share a ``component_id`` where documents share a doc_id or have none.
+    ``text_key`` tells apart rows that share a doc_id.  Null and empty texts have fingerprint zero and are linked like any
     other; rows without a doc_id get the group's smallest, or null if it has none.
     Other columns of ``docs`` are ignored.
     """
@@ -204,18 +205,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, seed: int = 42) ->
     linked = prints.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", "least", F.coalesce("component", "fp").alias("component"))
     least = linked.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = materialize(linked.join(least, "component").select("fp", "component_id"), "simhash-groups")
-    return own.join(named, "fp").select("doc_id", "text_key", "fp", "component_id")
+    named = materialize(linked.join(least, "component").select("fp", "component", "component_id"),
+                        "simhash-groups")
+    return own.join(named, "fp").select("doc_id", "text_key", "fp", "component", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, seed: int = 42) -> DataFrame:
     """``docs`` with one document of each group, the one with the smallest doc_id.
 
-    Of rows that share that doc_id one stays.  All columns are kept as they are.
+    Of a group's rows that share that doc_id, or that all have none, one stays.  All columns are kept as they are.
     """
     groups = near_duplicates(docs, shingle_words, seed)
     id_key = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63)))
-    first = groups.groupBy("component_id").agg(
+    first = groups.groupBy("component").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), id_key.alias("id"), "text_key")).alias("first"))
     first = first.select(F.col("first.id").alias("id"), F.col("first.text_key").alias("key"))
     rows = docs.select(id_key.alias("id"), F.xxhash64("text").alias("key"), F.struct(*docs.columns).alias("row"))

@@ -77,6 +77,14 @@ def test_simhash_fingerprints_and_groups(odd, empty):
     assert simhash.near_duplicates(empty).count() == 0 and simhash.drop_near_duplicates(empty).count() == 0
 
 
+def test_unrelated_texts_without_an_id_or_with_the_same_one_all_stay(spark):
+    texts = [(None, prose(1)), (None, prose(2)), (None, prose(3)), (None, prose(3)), (7, prose(4)), (7, prose(5)),
+             (8, prose(5)), (9, prose(4))]
+    kept = simhash.drop_near_duplicates(documents(spark, texts)).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(
+        [(None, prose(1)), (None, prose(2)), (None, prose(3)), (7, prose(4)), (7, prose(5))])
+
+
 def test_links_of_anchors_larger_than_a_block(spark):
     rng = np.random.default_rng(0)
     center = int(rng.integers(0, 1 << 62))
