@@ -5,6 +5,10 @@ and how many of its words are stop words.  That decides clear cases.  In the sec
 pass undecided blocks, mostly short ones, take the verdict of the nearest decided
 neighbours.  Elements that name their purpose, such as nav or a comment list, are left
 out, and where a page marks its article, neighbours outside it have no say.
+
+Names can mislead: a wrapper of the whole page may be called "has-sidebar" or be a form.
+So a class name or a form rules nothing out that holds the page's article or most of its
+text.
 """
 
 from __future__ import annotations
@@ -20,11 +24,11 @@ from pyspark.sql import functions as F
 from custsight.workspace import ship_package
 
 #: Elements whose text is never part of the article.
-ASIDE = frozenset("nav footer aside form script style noscript template button select textarea "
+ASIDE = frozenset("nav footer aside script style noscript template button select textarea "
                   "iframe svg canvas dialog menu object head".split())
 MAIN = frozenset(["article", "main"])
 #: Elements that hold others; their ends are tracked.
-GROUPS = ASIDE | MAIN | frozenset("header div section ul ol dl table body details figure".split())
+GROUPS = ASIDE | MAIN | frozenset("form header div section ul ol dl table body details figure".split())
 BLOCKS = GROUPS | frozenset("html p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption figcaption blockquote pre "
                             "address hr fieldset legend summary".split())
 #: Words in class and id names, or roles, of what isn't the article.
@@ -32,6 +36,8 @@ PURPOSE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|sidebar|menu|nav\w*|"
     r"breadcrumbs?|comments?|disqus|replies|share|sharing|social|related|newsletter|subscribe|popup|modal|"
     r"login|footer|complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: Names of what readers add, which can be longer than the article itself.
+REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?:$|[\s_-])", re.I)
 #: The commonest words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
     "the of and to in a is that for it was on are as with be by this from at or an have not "
@@ -52,22 +58,46 @@ class Block:
     linked: int = 0
     main: int = 0
     aside: bool = False
+    wrapper: int = 0
     text: str = ""
     verdict: bool | None = None
 
 
+@dataclass
+class Wrapper:
+    """An element that its name or type speaks against; the first one stands for the page itself."""
+
+    parent: int = 0
+    replies: bool = False
+    size: int = 0
+    clear: bool = False
+    out: bool = False
+
+
+@dataclass
+class Main:
+    """An outermost article or main element."""
+
+    tag: str
+    wrapper: int
+    named: bool
+    size: int = 0
+
+
 class _Blocks(HTMLParser):
     """Cuts a page into blocks."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]
+        self.open: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]
         self.blocks: list[Block] = [Block()]
-        self.links = self.mains = 0
+        self.wrappers = [Wrapper()]
+        self.mains = [Main("", 0, False)]
+        self.links = 0
 
     def _next(self) -> None:
-        _, aside, main = self.open[-1]
-        self.blocks.append(Block(aside=aside, main=main))
+        _, aside, main, wrapper = self.open[-1]
+        self.blocks.append(Block(aside=aside, main=main, wrapper=wrapper))
 
     def handle_starttag(self, tag, attrs):
         if tag == "a":
@@ -76,14 +106,18 @@ class _Blocks(HTMLParser):
             self.blocks[-1].parts.append(" ")
         if tag in BLOCKS:
             if tag in GROUPS:
-                _, aside, main = self.open[-1]
-                named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-                if tag in MAIN and not main:
-                    self.mains += 1
-                    main = self.mains
-                aside = aside or tag in ASIDE or tag == "header" and not main \
-                    or tag not in MAIN and tag != "body" and bool(named) and bool(PURPOSE.search(named))
-                self.open.append((tag, aside, main))
+                _, aside, main, wrapper = self.open[-1]
+                names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+                named = bool(names) and bool(PURPOSE.search(names))
+                aside = aside or tag in ASIDE or tag == "header" and not main
+                if tag in MAIN:
+                    if not main and not aside:
+                        main = len(self.mains)
+                        self.mains.append(Main(tag, wrapper, named))
+                elif not aside and (tag == "form" or named and tag != "body"):
+                    self.wrappers.append(Wrapper(wrapper, named and bool(REPLIES.search(names))))
+                    wrapper = len(self.wrappers) - 1
+                self.open.append((tag, aside, main, wrapper))
             self.links = 0
             self._next()
 
@@ -109,6 +143,12 @@ class _Blocks(HTMLParser):
             block.linked += len(data) * self.links
 
 
+def _stops(block: Block) -> float:
+    """The share of stop words."""
+    words = block.text.lower().split()
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+
+
 def _alone(block: Block) -> bool | None:
     """The first pass: True or False where the block itself shows it."""
     size = len(block.text)
@@ -116,14 +156,41 @@ def _alone(block: Block) -> bool | None:
         return False
     if size < SHORT_CHARS:
         return None
-    words = block.text.lower().split()
-    stops = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
+    stops = _stops(block)
     if stops >= STOPS_GOOD or stops >= STOPS_FAIR and size >= LONG_CHARS:
         return True
     # Few stop words speak against a block, but a list of terms may belong to a marked article.
     return None if stops >= STOPS_FAIR or block.main else False
 
 
+def _rule_out(page: _Blocks, blocks: list[Block]) -> None:
+    """Mark the wrappers whose text isn't the article's."""
+    wrappers = page.wrappers
+    for block in blocks:
+        wrappers[block.wrapper].size += len(block.text)
+        page.mains[block.main].size += len(block.text)
+    for wrapper in wrappers[:0:-1]:
+        wrappers[wrapper.parent].size += wrapper.size
+    # A main element is the page's own; of articles it is the longest that isn't named as something else.
+    marked = [m for m in page.mains[1:] if m.size and (m.tag == "main" or not m.named)]
+    holds = set()
+    if marked:
+        at = max(marked, key=lambda m: (m.tag == "main", m.size)).wrapper
+        while at:
+            holds.add(at)
+            at = wrappers[at].parent
+    else:
+        for block in blocks:
+            wrappers[block.wrapper].clear |= bool(_alone(block))
+    clear = wrappers[0].clear
+    for at, wrapper in enumerate(wrappers[1:], 1):
+        most = not marked and 2 * wrapper.size > wrappers[0].size
+        # Replies can outgrow the article, so they stay out where there is clear text besides them.
+        wrapper.out = wrappers[wrapper.parent].out or at not in holds and not (
+            most and not (wrapper.replies and clear))
+        clear = clear or wrapper.clear and not wrapper.out
+
+
 def main_text(html: str | None) -> str:
     """The main text: blocks joined by an empty line, white space in a block as one space."""
     page = _Blocks()
@@ -134,6 +201,9 @@ def main_text(html: str | None) -> str:
         block.text = " ".join("".join(block.parts).split())
         if block.text and not block.aside:
             blocks.append(block)
+    if len(page.wrappers) > 1:
+        _rule_out(page, blocks)
+        blocks = [b for b in blocks if not page.wrappers[b.wrapper].out]
     if any(b.main for b in blocks):
         blocks = [b for b in blocks if b.main]
     for block in blocks:

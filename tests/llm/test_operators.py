@@ -270,5 +270,21 @@ def test_main_text_of_pages(spark):
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+TOWN = "The old town lies by the river, and most of the houses in it are as old as the bridge that leads to it."
+
+
+@pytest.mark.parametrize("wrapper", ["div class='content-sidebar-wrap'", "div class=has-sidebar", "div id=no-sidebar",
+                                     "form method=post", "div class='comments-open'"])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_a_wrapper_does_not_rule_out_the_article(wrapper, inner):
+    replies = "".join(f"<div class=comment><article class=comment-body><p>{TOWN} {TOWN}</p></article></div>" for _ in "12")
+    if inner == "div":
+        replies = replies.replace("article", "div")
+    page = (f"<body><div class=cookie-notice><p>{TOWN}</p></div><{wrapper}><{inner}><h1>Town</h1><p>{TOWN}</p><p>{TOWN}</p>"
+            f"</{inner}><div class=sidebar><p>{TOWN}</p></div><div id=comments>{replies}</div></{wrapper.split()[0]}></body>")
+    # A short heading at the edge of unmarked text goes with the text after it.
+    assert html_text.main_text(page) == f"Town\n\n{TOWN}\n\n{TOWN}"
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert tokenizer_file("a.json") == os.path.join(os.environ["TOKENIZER_DIR"], "a.json")
