@@ -9,6 +9,8 @@ out, and where a page marks its article, neighbours outside it have no say.
 Names can mislead: a wrapper of the whole page may be called "has-sidebar" or be a form.
 So a class name or a form rules nothing out that holds the page's article or most of its
 text.
+
+Stop words are known for a few languages.  On a page in any other, length and links decide.
 """
 
 from __future__ import annotations
@@ -45,9 +47,16 @@ STOP_WORDS = frozenset(
     "de la le et les des en un du une que est pour qui dans par plus pas au sur ne se ce il avec "
     "el los del las por con no una su para al lo como más o pero sus y se".split())
 
+#: The languages of these words, as pages declare them.
+LISTED = frozenset(["en", "de", "fr", "es"])
+#: Characters of scripts that say in one what takes others two or more.
+DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff\U00020000-\U0003ffff]")
+
 LONG_CHARS, SHORT_CHARS = 200, 70
 STOPS_GOOD, STOPS_FAIR = 0.3, 0.2
 MOST_LINKS = 0.3
+#: Least share of a page's running text that has many stop words if the page is in a listed language.
+LISTED_SHARE = 0.25
 
 
 @dataclass
@@ -94,12 +103,15 @@ class _Blocks(HTMLParser):
         self.wrappers = [Wrapper()]
         self.mains = [Main("", 0, False)]
         self.links = 0
+        self.language = ""
 
     def _next(self) -> None:
         _, aside, main, wrapper = self.open[-1]
         self.blocks.append(Block(aside=aside, main=main, wrapper=wrapper))
 
     def handle_starttag(self, tag, attrs):
+        if tag == "html":
+            self.language = re.split("[-_]", (dict(attrs).get("lang") or "").strip().lower())[0]
         if tag == "a":
             self.links = 1
         elif tag == "br":
@@ -149,11 +161,28 @@ def _stops(block: Block) -> float:
     return sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
 
 
-def _alone(block: Block) -> bool | None:
-    """The first pass: True or False where the block itself shows it."""
+def _listed(blocks: list[Block], language: str) -> bool:
+    """Whether the stop words are those of the page's language.
+
+    Pages often declare their template's language, so the text has to bear it out.
+    """
+    if language and language not in LISTED:
+        return False
+    running = [b for b in blocks if len(b.text) >= SHORT_CHARS and b.linked <= MOST_LINKS * len(b.text)]
+    good = sum(len(b.text) for b in running if _stops(b) >= STOPS_GOOD)
+    return good > 0 and good >= LISTED_SHARE * sum(len(b.text) for b in running)
+
+
+def _alone(block: Block, listed: bool) -> bool | None:
+    """The first pass: True or False where the block itself shows it.
+
+    ``listed`` tells whether stop words count, see _listed.
+    """
     size = len(block.text)
     if block.linked > MOST_LINKS * size:
         return False
+    if not listed:
+        return True if size + len(DENSE.findall(block.text)) >= SHORT_CHARS else None
     if size < SHORT_CHARS:
         return None
     stops = _stops(block)
@@ -163,7 +192,7 @@ def _alone(block: Block) -> bool | None:
     return None if stops >= STOPS_FAIR or block.main else False
 
 
-def _rule_out(page: _Blocks, blocks: list[Block]) -> None:
+def _rule_out(page: _Blocks, blocks: list[Block], listed: bool) -> None:
     """Mark the wrappers whose text isn't the article's."""
     wrappers = page.wrappers
     for block in blocks:
@@ -181,7 +210,7 @@ def _rule_out(page: _Blocks, blocks: list[Block]) -> None:
             at = wrappers[at].parent
     else:
         for block in blocks:
-            wrappers[block.wrapper].clear |= bool(_alone(block))
+            wrappers[block.wrapper].clear |= bool(_alone(block, listed))
     clear = wrappers[0].clear
     for at, wrapper in enumerate(wrappers[1:], 1):
         most = not marked and 2 * wrapper.size > wrappers[0].size
@@ -201,13 +230,14 @@ def main_text(html: str | None) -> str:
         block.text = " ".join("".join(block.parts).split())
         if block.text and not block.aside:
             blocks.append(block)
+    listed = _listed(blocks, page.language)
     if len(page.wrappers) > 1:
-        _rule_out(page, blocks)
+        _rule_out(page, blocks, listed)
         blocks = [b for b in blocks if not page.wrappers[b.wrapper].out]
     if any(b.main for b in blocks):
         blocks = [b for b in blocks if b.main]
     for block in blocks:
-        block.verdict = _alone(block)
+        block.verdict = _alone(block, listed)
     kept, before, after = [], [], []
     for order, found in ((blocks, before), (blocks[::-1], after)):
         last, main = None, 0

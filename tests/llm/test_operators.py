@@ -286,5 +286,21 @@ def test_a_wrapper_does_not_rule_out_the_article(wrapper, inner):
     assert html_text.main_text(page) == f"Town\n\n{TOWN}\n\n{TOWN}"
 
 
+@pytest.mark.parametrize("start", ["<html>", "<html lang=en>", "<html lang='pl-PL'>"])
+@pytest.mark.parametrize("text", [
+    "Stare miasto leży nad rzeką, a większość jego domów ma tyle lat, ile most, który do niego prowadzi.",
+    "Vanhakaupunki sijaitsee joen rannalla, ja useimmat sen taloista ovat yhtä vanhoja kuin sinne johtava silta.",
+    "Старый город стоит у реки, и большинство его домов построено тогда же, когда и мост, который к нему ведёт.",
+    "旧市街は川のほとりにあり、そこにある家のほとんどは、町へと続く橋と同じくらい古いものです。"])
+def test_unmarked_pages_in_languages_without_stop_words(start, text):
+    page = f"{start}<body><ul><li><a href=/a>{text}</a></ul><p>{text}</p><p>Foto.</p><p>{text}</p></body></html>"
+    assert html_text.main_text(page) == f"{text}\n\nFoto.\n\n{text}"
+
+
+def test_stop_words_still_rule_out_lists_of_terms():
+    terms = "Bridges, Churches, Gardens, Houses, Museums, Parks, Rivers, Squares, Streets, Towers, Walls"
+    assert html_text.main_text(f"<body><p>{TOWN}</p><p>{terms}</p></body>") == TOWN
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert tokenizer_file("a.json") == os.path.join(os.environ["TOKENIZER_DIR"], "a.json")
