@@ -28,8 +28,10 @@ FORMATS = {
 }
 #: A cheap test that a text can hold the kind at all.
 _HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){15}", "phone": r"\+[0-9]"}
+#: White space of any script, inside a character class.
+_SPACE = r"\s\x85\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Any other word that could be an identifier.
-_VALUE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+_VALUE = rf"(?<![^{_SPACE}])[^{_SPACE}0-9@]*+[0-9@][^{_SPACE}]*+"
 _SPAN = "array<struct<kind:int,start:int,end:int,value:string>>"
 _NEAR = 60
 
@@ -89,9 +91,10 @@ def known_formats(text: Column) -> Column:
 def _beside(text: Column, span: Column) -> Column:
     """The words before and after a span, the patterns it is seen with."""
     first = F.greatest(span["start"] - _NEAR, F.lit(0))
-    before = F.rtrim(F.substring(text, first + 1, span["start"] - first))
-    after = F.ltrim(F.substring(text, span["end"] + 1, F.lit(_NEAR)))
-    word = [F.lower(F.substring_index(before, " ", -1)), F.lower(F.substring_index(after, " ", 1))]
+    before = F.substring(text, first + 1, span["start"] - first)
+    after = F.substring(text, span["end"] + 1, F.lit(_NEAR))
+    word = [F.lower(F.regexp_extract(before, rf"([^{_SPACE}]++)[{_SPACE}]*+$", 1)),
+            F.lower(F.regexp_extract(after, rf"^[{_SPACE}]*+([^{_SPACE}]++)", 1))]
     return F.array(F.concat(F.lit("< "), word[0]), F.concat(F.lit("> "), word[1]))
 
 

@@ -230,6 +230,17 @@ def test_personal_data(spark, odd, empty):
     assert pii.find_personal_data(empty).count() == 0
 
 
+def test_labels_at_the_start_of_a_line_give_identifiers_away(spark):
+    def text(i, value):
+        own = chr(ord("a") + i)
+        return f"{prose(i, 24)} order {own}.\nPhone:{' ' if i % 2 else chr(160)}{value}\n{own}{own} regards"
+
+    texts = [(i, text(i, f"+1-555-010-{1000 + i}")) for i in range(20)] + [(20, text(20, "555-0199"))]
+    got = {r.doc_id: r.spans for r in pii.summarize(pii.find_personal_data(documents(spark, texts))).collect()}
+    start = texts[20][1].index("555-0199")
+    assert got[20] == f"phone:{start}:{start + 8}"
+
+
 def test_languages_on_held_out_texts(spark, empty):
     rows = [(i, prose(i, 40, ENGLISH if i % 2 else GERMAN), "en" if i % 2 else "de") for i in range(80)]
     train = spark.createDataFrame([r for r in rows if r[0] < 60] + [(90, None, "en"), (91, "x", None)],
