@@ -30,10 +30,18 @@ FORMATS = {
 _HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){15}", "phone": r"\+[0-9]"}
 #: White space of any script, inside a character class.
 _SPACE = r"\s\x85\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Any other word that could be an identifier.
-_VALUE = rf"(?<![^{_SPACE}])[^{_SPACE}0-9@]*+[0-9@][^{_SPACE}]*+"
+#: Digits with marks between them, unless they are an IP address.
+_GROUP = r"(?![0-9]++\.[0-9]++\.[0-9]++\.[0-9])\(?[0-9]++(?:[()./-]++[0-9]++)*+\)?+"
+_GAP = r"[ \u00a0\u2009\u202f]"
+#: Two to six such groups with a space between them.  Longer runs are rather rows of numbers.
+_GROUPS = (rf"(?<![^{_SPACE}])(?<![0-9)]{_GAP})\+?{_GROUP}(?:{_GAP}{_GROUP}){{1,5}}+"
+           rf"(?!{_GAP}\(?[0-9])(?![^{_SPACE}.,;:!?])")
+#: Whatever else could be an identifier: groups of digits, or a word.
+_VALUE = rf"{_GROUPS}|(?<![^{_SPACE}])[^{_SPACE}0-9@]*+[0-9@][^{_SPACE}]*+"
 _SPAN = "array<struct<kind:int,start:int,end:int,value:string>>"
 _NEAR = 60
+#: How much an unknown value counts against a pattern; one of another kind counts as 1.
+_UNKNOWN = 0.25
 
 
 def _spans(text: Column, pattern: str, kind: int) -> Column:
@@ -104,41 +112,41 @@ def _with_context(text: Column, spans: Column) -> Column:
         F.lower(s["value"]).alias("value"), _beside(text, s).alias("patterns")))
 
 
-def discover(values: DataFrame, min_known: int = 10, min_share: float = 0.9, rounds: int = 3) -> DataFrame:
+def discover(values: DataFrame, min_known: int = 10, min_share: float = 0.9) -> DataFrame:
     """(value, kind) of unknown values that confident patterns agree on.
 
     ``values`` has ``value``, ``patterns`` and ``kind``, which is -1 where unknown.  A pattern
     is confident of a kind when at least ``min_known`` different known values and a
-    ``min_share`` of all its values are of that kind.  A value is taken when the
+    ``min_share`` of all its values are of that kind.  Unknown values may well be of
+    the kind too, so they count only in part against it.  A value is taken when the
     confident patterns it appears with make its kind likelier than ``min_share``.
-    Values taken in one round count as known in the next.
+    Values taken in one round count as known in the next, until a round takes none.
     """
     links = (values.select("value", "kind", F.explode("patterns").alias("pattern"))
              .where(F.length("pattern") > 2)
              .groupBy("pattern", "value").agg(F.max("kind").alias("kind")))
     links = materialize(links, "pii-links")
     found = None
-    for _ in range(rounds):
+    while True:
         now = links if found is None else links.join(found.withColumnRenamed("kind", "taken"), "value", "left") \
             .select("pattern", "value", F.greatest("kind", F.coalesce("taken", F.lit(-1))).alias("kind"))
         sizes = [F.count_if(F.col("kind") == k).alias(f"n{k}") for k in range(len(KINDS))]
-        scores = now.groupBy("pattern").agg(F.count("value").alias("n"), *sizes)
+        weight = F.sum(F.when(F.col("kind") == -1, _UNKNOWN).otherwise(1.0)).alias("n")
+        scores = now.groupBy("pattern").agg(weight, *sizes)
         best = F.greatest(*(F.struct(F.col(f"n{k}").alias("n"), F.lit(k).alias("kind")) for k in range(len(KINDS))))
         sure = (scores.select("pattern", "n", best.alias("best"))
                 .where((F.col("best.n") >= min_known) & (F.col("best.n") >= min_share * F.col("n")))
                 .select("pattern", F.col("best.kind").alias("guess"),
                         # One value more that isn't of the kind keeps this below certainty.
                         (F.col("best.n") / (F.col("n") + 1)).alias("share")))
-        votes = links.where("kind = -1").join(sure, "pattern").groupBy("value", "guess").agg(
+        votes = now.where("kind = -1").join(sure, "pattern").groupBy("value", "guess").agg(
             (1 - F.exp(F.sum(F.log(1 - F.col("share"))))).alias("score"))
         new = (votes.groupBy("value").agg(F.max(F.struct("score", "guess")).alias("best"))
                .where(F.col("best.score") >= min_share)
                .select("value", F.col("best.guess").alias("kind"))).checkpoint()
-        settled = new.count() == (0 if found is None else found.count())
-        found = new
-        if settled:
-            break
-    return found
+        if new.isEmpty():
+            return new if found is None else found
+        found = new if found is None else found.unionByName(new).checkpoint()
 
 
 def _written(spans: Column) -> Column:

@@ -241,6 +241,26 @@ def test_labels_at_the_start_of_a_line_give_identifiers_away(spark):
     assert got[20] == f"phone:{start}:{start + 8}"
 
 
+def test_discovery_takes_many_unseen_values_and_goes_on_until_none_is_left(spark):
+    values = [(f"+{i}", 3, ["< tel:"]) for i in range(1200)]
+    # Each label is trusted only once the values of the one before it are known.
+    sizes = [400, 150, 55, 18, 3]
+    for step, size in enumerate(sizes):
+        patterns = [f"< label{step - 1}" if step else "< tel:", f"< label{step}"]
+        values += [(f"u{step}-{i}", -1, patterns) for i in range(size)]
+    values += [(f"n{i}", -1, ["< the"]) for i in range(200)] + [(f"+{i}", 3, ["< the"]) for i in range(20)]
+    rows = spark.createDataFrame(values, "value string, kind int, patterns array<string>")
+    found = [r.value for r in pii.discover(rows).collect()]
+    assert sorted(found) == sorted(f"u{step}-{i}" for step, size in enumerate(sizes) for i in range(size))
+
+
+def test_identifiers_of_several_digit_groups_are_found_whole(spark):
+    texts = [(i, f"tel: +1-555-010-{1000 + i} or") for i in range(20)] + [
+        (30, "tel: (017) 555-7713 or"), (31, "tel: 017 555 7714, or"), (32, "1 2 3 4 5 6 7 8 9 and 10 10.0.0.1 80")]
+    got = {r.doc_id: r.spans for r in pii.summarize(pii.find_personal_data(documents(spark, texts))).collect()}
+    assert (got[30], got[31], got[32]) == ("phone:5:19", "phone:5:17", "ip:25:33")
+
+
 def test_languages_on_held_out_texts(spark, empty):
     rows = [(i, prose(i, 40, ENGLISH if i % 2 else GERMAN), "en" if i % 2 else "de") for i in range(80)]
     train = spark.createDataFrame([r for r in rows if r[0] < 60] + [(90, None, "en"), (91, "x", None)],
