@@ -6,9 +6,9 @@ smoothing, so their losses can be compared token by token.  A text's score is th
 over its tokens of target loss minus background loss, in bits; the lower, the closer to
 the target.
 
-N-grams are counted in hashed tables of fixed size.  Tasks count what they read, Spark
-adds the tables up, and the sums of all texts, at most ORDERS * SLOTS numbers a model, go
-back to the tasks for scoring.
+Every n-gram has a count of its own.  Tasks count what they read, Spark adds the counts up,
+and the sums go back to the tasks for scoring, so the models grow with the number of
+different n-grams.
 """
 
 from __future__ import annotations
@@ -23,28 +23,63 @@ from pyspark.sql import functions as F
 from custsight.workspace import ship_package
 
 ORDERS = 4
-SLOT_BITS = 19
-SLOTS = 1 << SLOT_BITS
 #: Characters worked on at a time, which bounds memory for long texts.
 BLOCK_CHARS = 1_000_000
 #: Weight of an n-gram's shorter history against its own counts.
 SMOOTHING = 5.0
+#: Counts that a task gathers before it adds them up.
+HELD_COUNTS = 2_000_000
 _MARK = "\n" * ORDERS
 _MIX = 0x9E3779B97F4A7C15
 
 
-def gram_slots(text: str) -> Iterator[np.ndarray]:
-    """For orders 1, 2, ... and each character of a text the table row of the n-gram that ends there."""
+def gram_keys(text: str) -> Iterator[np.ndarray]:
+    """For orders 1, 2, ... and each character of a text a 64-bit key of the n-gram that ends there."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
     grams = codes
-    for order in range(ORDERS):
-        rows = (grams + np.uint64(order + 1)) * np.uint64(_MIX) >> np.uint64(64 - SLOT_BITS)
-        yield rows.astype(np.int64) + order * SLOTS
+    for _ in range(ORDERS):
+        yield grams
         longer = codes.copy()
-        longer[1:] += grams[:-1] * np.uint64(1_000_003)
+        longer[1:] += (grams[:-1] + np.uint64(1)) * np.uint64(_MIX)
         grams = longer
 
 
+class GramCounts:
+    """Looks up the counts of n-grams of one order, (target, background); unseen ones have zeros."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self.keys = keys.astype(np.uint64)
+        self.counts = np.vstack([counts, np.zeros((1, 2))]).astype(np.float32)
+        self.total = counts.sum(axis=0, dtype=np.float64)
+        self.bits = (2 * len(keys) + 1).bit_length()
+        self.rows = np.full(1 << self.bits, -1, dtype=np.int32)
+        left, at = np.arange(len(keys), dtype=np.int32), self._first(self.keys)
+        while len(left):
+            free = self.rows[at] < 0
+            self.rows[at[free]] = left[free]
+            lost = self.rows[at] != left
+            left, at = left[lost], self._next(at[lost])
+
+    def _first(self, keys: np.ndarray) -> np.ndarray:
+        mixed = (keys ^ (keys >> np.uint64(32))) * np.uint64(_MIX)
+        return (mixed >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def _next(self, at: np.ndarray) -> np.ndarray:
+        return (at + 1) & ((1 << self.bits) - 1)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        if not len(self.keys):
+            return np.zeros((len(keys), 2), dtype=np.float32)
+        at = self._first(keys)
+        rows = self.rows[at]
+        left = np.flatnonzero((rows >= 0) & (self.keys[rows] != keys))
+        while len(left):
+            at[left] = self._next(at[left])
+            rows[left] = own = self.rows[at[left]]
+            left = left[(own >= 0) & (self.keys[own] != keys[left])]
+        return self.counts[rows]
+
+
 def blocks(texts: Iterable[str | None]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """(text, numbers, starts): texts strung together after marks, long ones over several blocks.
 
@@ -67,35 +102,44 @@ def blocks(texts: Iterable[str | None]) -> Iterator[tuple[str, np.ndarray, np.nd
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
-    """(slot, background, target): n-gram counts of ``texts`` (text, in_target), all orders in one table."""
+    """(size, gram, background, target): counts of each n-gram of ``texts`` (text, in_target)."""
+
+    def added(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        return pd.concat(parts).groupby(["size", "gram"], as_index=False, sort=False).sum()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((2, ORDERS * SLOTS), dtype=np.int64)
+        parts, held = [], 0
         for batch in batches:
             for side in (0, 1):
                 for text, _, _ in blocks(batch["text"][batch["in_target"] == bool(side)]):
-                    for order, rows in enumerate(gram_slots(text)):
-                        low = order * SLOTS
-                        counts[side, low:low + SLOTS] += np.bincount(rows - low, minlength=SLOTS)
-        counts[0] += counts[1]
-        used = np.flatnonzero(counts[0])
-        for at in range(0, len(used), 100_000):
-            own = used[at:at + 100_000]
-            yield pd.DataFrame({"slot": own, "background": counts[0, own], "target": counts[1, own]})
-
-    parts = texts.select("text", "in_target").mapInPandas(count, "slot int, background long, target long")
-    return parts.groupBy("slot").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
-
-
-def losses(table: np.ndarray, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Summed loss in bits of each text under each model (a column of ``table``), and its number of tokens."""
-    total, tokens = np.zeros((len(texts), table.shape[1])), np.zeros(len(texts), dtype=np.int64)
-    every = table[:SLOTS].sum(axis=0, dtype=np.float64)
+                    for size, keys in enumerate(gram_keys(text), 1):
+                        own, n = np.unique(keys, return_counts=True)
+                        parts.append(pd.DataFrame({"size": np.int32(size), "gram": own.view(np.int64),
+                                                   "background": n, "target": n * side}))
+                        held += len(own)
+                    if held > HELD_COUNTS:
+                        parts = [added(parts)]
+                        held = len(parts[0])
+                        if held > HELD_COUNTS // 2:
+                            yield parts[0]
+                            parts, held = [], 0
+        if parts:
+            yield added(parts)
+
+    parts = texts.select("text", "in_target").mapInPandas(count, "size int, gram long, background long, target long")
+    return parts.groupBy("size", "gram").agg(F.sum("background").alias("background"), F.sum("target").alias("target"))
+
+
+def losses(model: list[GramCounts], texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Summed loss in bits of each text under the target and the background model, and its number of tokens."""
+    total, tokens = np.zeros((len(texts), 2)), np.zeros(len(texts), dtype=np.int64)
+    # All characters seen, and one for those that aren't.
+    vocabulary = len(model[0].keys) + 1
     for text, numbers, starts in blocks(texts):
-        for order, rows in enumerate(gram_slots(text)):
-            seen = table[rows]
+        for order, keys in enumerate(gram_keys(text)):
+            seen = model[order].find(keys)
             if not order:
-                chance = ((seen + 1) / (every + SLOTS)).astype(np.float32)
+                chance = ((seen + 1) / (model[0].total + vocabulary)).astype(np.float32)
             else:
                 # The history of an n-gram is the shorter one that ends a character earlier.
                 chance[1:] = (seen[1:] + SMOOTHING * chance[1:]) / (history[:-1] + SMOOTHING)
@@ -121,9 +165,12 @@ def score_domain(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id", "left").select(
         "text", F.coalesce("in_target", F.lit(False)).alias("in_target"))
     sums = count_grams(texts).toPandas()
-    table = np.zeros((ORDERS * SLOTS, 2), dtype=np.float32)
-    table[sums["slot"]] = sums[["target", "background"]]
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    model = []
+    for size in range(1, ORDERS + 1):
+        own = sums[sums["size"] == size]
+        model.append(GramCounts(own["gram"].to_numpy(np.int64).view(np.uint64),
+                                own[["target", "background"]].to_numpy(np.float64)))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("n_tokens long, target_loss double, background_loss double")
     def score(texts: pd.Series) -> pd.DataFrame:

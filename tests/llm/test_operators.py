@@ -301,6 +301,21 @@ def test_main_text_of_pages(spark):
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_every_ngram_has_a_count_of_its_own(spark):
+    rng = random.Random(3)
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9F00)) for _ in range(50_000)) for _ in range(16)]
+    rows = spark.createDataFrame([(t, i < 8) for i, t in enumerate(texts)], "text string, in_target boolean")
+    marked = ["\n" * domain_score.ORDERS + t for t in texts]
+    pairs = {t[i:i + 2] for t in marked for i in range(len(t) - 1)}
+    sums = domain_score.count_grams(rows).where("size = 2").toPandas()
+    # Where texts are strung together, the last character of one and the mark of the next are a pair too.
+    assert len(pairs) <= len(sums) <= len(pairs) + len(texts)
+    keys = sums["gram"].to_numpy().view(np.uint64)
+    counts = sums[["target", "background"]].to_numpy()
+    table = domain_score.GramCounts(keys, counts)
+    assert (table.find(keys) == counts).all() and not table.find(keys + np.uint64(1 << 40)).any()
+
+
 TOWN = "The old town lies by the river, and most of the houses in it are as old as the bridge that leads to it."
 
 
