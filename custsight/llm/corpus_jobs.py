@@ -7,11 +7,12 @@ checksums in place of long texts and token arrays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custsight.llm import (
-    decontaminate, domain_score, html_text, language, line_dedup, packing, pii, quality, simhash, token_records,
+    decontaminate, domain_score, html_text, language, line_dedup, manifest, packing, pii, quality, simhash,
+    token_records,
 )
 from custsight.llm.tokens import tokenizer_file
 from custsight.sources.tables import read_table
@@ -88,3 +89,17 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every web page and its length."""
     texts = html_text.extract_main_text(read_table(spark, base, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def dataset_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """The Merkle proof of every document, and a check of a copy in which some rows were altered.
+
+    The copy is a rehearsal: one more character is claimed for about a seventh of the documents,
+    and exactly those rows must fail.
+    """
+    def digest(n_chars: Column) -> Column:
+        return manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, digest(F.col("n_chars") + 1))
+    tree = manifest.build_manifest(read_table(spark, base, "documents"), digest(F.col("n_chars")), changed=altered)
+    return manifest.check_rows(tree).withColumnRenamed("id", "doc_id")
