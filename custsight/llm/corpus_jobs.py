@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custsight.llm import (
-    decontaminate, domain_score, html_text, language, line_dedup, manifest, packing, pii, quality, simhash,
-    token_records,
+    alignment, decontaminate, domain_score, html_text, language, line_dedup, manifest, packing, pii, quality,
+    secrets, simhash, token_records,
 )
 from custsight.llm.tokens import tokenizer_file
 from custsight.sources.tables import read_table
@@ -20,6 +20,7 @@ from custsight.workspace import new_path
 
 PACK_TOKENIZER, PACK_END = "word_bpe_49k.json", 2
 RECORD_TOKENIZER, RECORD_END = "byte_bpe_50k.json", 0
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
@@ -103,3 +104,16 @@ def dataset_manifest(spark: SparkSession, base: str) -> DataFrame:
     altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, digest(F.col("n_chars") + 1))
     tree = manifest.build_manifest(read_table(spark, base, "documents"), digest(F.col("n_chars")), changed=altered)
     return manifest.check_rows(tree).withColumnRenamed("id", "doc_id")
+
+
+def token_alignment(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common those links are in the corpus."""
+    found, _ = alignment.align_tokenizers(
+        read_table(spark, base, "documents"), tokenizer_file(RECORD_TOKENIZER, tokenizer_dir),
+        tokenizer_file(PIECE_TOKENIZER, tokenizer_dir))
+    return found
+
+
+def secret_findings(spark: SparkSession, base: str) -> DataFrame:
+    """Passwords, tokens and keys in every document: counts by format and the places of all findings."""
+    return secrets.find_secrets(read_table(spark, base, "documents"))
