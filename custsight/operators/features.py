@@ -78,22 +78,30 @@ def one_hot_encode(df: DataFrame, spec: FeatureSpec | None = None,
     return df.select(*keep, _names(spec), F.concat(numeric, *_dummies(spec, scaled=False)).alias("features"))
 
 
+def feature_scaling(df: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """One row with mean, population std and whether it is constant, for each numeric feature."""
+    aggs = [F.lit(0).alias("_none")]
+    for i, c in enumerate(spec.numeric):
+        x = F.col(c).cast("double")
+        aggs += [F.avg(x).alias(f"_m{i}"), F.stddev_pop(x).alias(f"_s{i}"),
+                 (F.min(x) == F.max(x)).alias(f"_k{i}")]
+    return df.agg(*aggs)
+
+
 def standardize_features(df: DataFrame, spec: FeatureSpec | None = None,
-                         keep=None, with_names: bool = True) -> DataFrame:
+                         keep=None, with_names: bool = True, scaling: DataFrame | None = None) -> DataFrame:
     """Profile rows plus ``feature_names`` and standardised ``features``.
 
-    Each feature becomes (x - mean) / population std, or 0 when constant.
+    Each feature becomes (x - mean) / population std, or 0 when constant.  ``scaling`` holds the
+    numeric features' statistics, by default those of ``df``.  Text levels that ``spec`` doesn't
+    have count as none of its levels.
     """
     spec = spec or feature_spec(df)
     keep = keep if keep is not None else df.columns
-    aggs, scaled = [F.lit(0).alias("_none")], []
-    for i, c in enumerate(spec.numeric):
-        x = F.col(c).cast("double")
-        aggs += [F.avg(x).alias(f"_m{i}"), F.stddev_pop(x).alias(f"_s{i}"),
-                 (F.min(x) == F.max(x)).alias(f"_k{i}")]
-        scaled.append(F.when(F.col(f"_k{i}"), F.lit(0.0)).otherwise(
-            F.coalesce(F.try_divide(x - F.col(f"_m{i}"), F.col(f"_s{i}")), F.lit(0.0))))
-    joined = df.crossJoin(F.broadcast(df.agg(*aggs)))
+    scaled = [F.when(F.col(f"_k{i}"), F.lit(0.0)).otherwise(
+        F.coalesce(F.try_divide(F.col(c).cast("double") - F.col(f"_m{i}"), F.col(f"_s{i}")), F.lit(0.0)))
+        for i, c in enumerate(spec.numeric)]
+    joined = df.crossJoin(F.broadcast(feature_scaling(df, spec) if scaling is None else scaling))
     features = F.concat(F.array(*scaled).cast("array<double>"), *_dummies(spec, scaled=True))
     return joined.select(*keep, *([_names(spec)] if with_names else []), features.alias("features"))
 

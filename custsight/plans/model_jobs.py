@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custsight.operators import classify, features, profiling, segment_stats, segmentation
+from custsight.operators import classify, features, profiling, response_model, segment_stats, segmentation
+from custsight.operators.cleaning import latest_date, select_profile
 from custsight.operators.dbscan import dbscan
 from custsight.operators.pca import pca_importance as pca_rank
-from custsight.plans.customer_jobs import clean_profile
-from custsight.workspace import materialize
+from custsight.plans.customer_jobs import clean_profile, customers
+from custsight.plans.upload_jobs import merge_customer_uploads
+from custsight.sources.tables import read_table
+from custsight.workspace import materialize, new_path
 
 # Restarts used by the dashboard-style jobs; the sweep keeps the full 10.
 RESTARTS = 10
@@ -105,3 +108,34 @@ def response_probability_histogram(spark: SparkSession, base: str) -> DataFrame:
 def segment_response_lift(spark: SparkSession, base: str) -> DataFrame:
     """Response rate of each segment against the overall rate."""
     return segment_stats.response_lift(segment_customers(spark, base))
+
+
+def score_new_customers(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Score customers known only from uploads and mark those worth contacting in the last campaign.
+
+    The response model is learned from the customer table and saved.  Customers with a
+    missing profile value can't be scored; they are written beside the table with the names of the
+    missing columns.
+    """
+    known, clean = customers(spark, base), clean_profile(spark, base)
+    classify.require_classes(clean)
+    points, spec = response_points(clean)
+    forest = classify.train_forest(points.where(~F.col("is_test")))
+    folder = new_path(spark, "response-model")
+    response_model.save_model(response_model.ResponseModel(spec, features.feature_scaling(clean, spec), forest), folder)
+    added = merge_customer_uploads(spark, base).join(known.select("ID").distinct(), "ID", "left_anti")
+    # Tenure counts to the day that it counts to for the customers learned from.
+    profile = select_profile(added, anchor=latest_date(known).first()[0])
+    profile = profile.withColumn("missing", F.array_compact(F.array(
+        *[F.when(F.col(c).isNull(), F.lit(c)) for c in response_model.INPUT_COLUMNS])))
+    profile = materialize(profile, "new-customers")
+    target = output or new_path(spark, "new-customers-scored")
+    (profile.where("size(missing) > 0").select(F.col("row_id").alias("ID"), "missing")
+     .write.mode("overwrite").parquet(target + "_unscored"))
+    scored = response_model.score(profile.where("size(missing) = 0"), response_model.load_model(spark, folder))
+    offer = read_table(spark, base, "campaigns").orderBy(F.desc("launched_on"), F.desc("campaign_id")).limit(1)
+    profit = F.col("Churn_Probability") * F.col("revenue_per_accept") - F.col("cost_per_contact")
+    scored = (scored.crossJoin(F.broadcast(offer.select("revenue_per_accept", "cost_per_contact")))
+              .select(F.col("row_id").alias("ID"), *response_model.INPUT_COLUMNS, "Churn_Probability",
+                      profit.alias("expected_profit"), (profit > 0).alias("contact")))
+    return materialize(scored, "new-customers-scored", target)

@@ -339,6 +339,37 @@ SELECT c.campaign_id, c.code, coalesce(contacted, 0) AS contacted,
   CASE WHEN coalesce(answered, 0) > 0 THEN accepted / answered END AS rate
 FROM campaigns c LEFT JOIN per USING (campaign_id)"""
 
+CAMPAIGN_SPEND_EFFECT_SQL = """
+WITH p AS (SELECT DISTINCT purchase_id, customer_id, CAST(purchased_at AS DATE) AS day, amount FROM purchases),
+everyone AS (SELECT customer_id FROM purchases UNION SELECT customer_id FROM campaign_contacts),
+members AS (
+  SELECT c.*, e.customer_id, k.customer_id IS NOT NULL AS contacted
+  FROM campaigns c CROSS JOIN everyone e
+  LEFT JOIN (SELECT DISTINCT campaign_id, customer_id FROM campaign_contacts) k
+    ON k.campaign_id = c.campaign_id AND k.customer_id = e.customer_id),
+sums AS (
+  SELECT m.campaign_id, contacted, count(DISTINCT m.customer_id) AS customers,
+    coalesce(sum(amount) FILTER (WHERE day < launched_on), 0.0) AS spend_before,
+    coalesce(sum(amount) FILTER (WHERE day >= launched_on), 0.0) AS spend_during
+  FROM members m LEFT JOIN p ON p.customer_id = m.customer_id
+    AND day <= ends_on AND day >= launched_on - CAST(ends_on - launched_on + 1 AS INTEGER)
+  GROUP BY ALL)
+SELECT *, CASE WHEN spend_before <> 0 THEN spend_during / spend_before END AS ratio FROM sums"""
+
+COHORT_RETENTION_SQL = _PARSED.rstrip() + """,
+enrolled AS (SELECT ID, CAST(date_trunc('month', min(dt)) AS DATE) AS cohort FROM parsed
+             WHERE dt IS NOT NULL GROUP BY ID),
+sizes AS (SELECT cohort, count(*) AS customers FROM enrolled GROUP BY cohort),
+span AS (SELECT date_trunc('month', min(purchased_at)) AS lo, date_trunc('month', max(purchased_at)) AS hi
+         FROM purchases),
+months AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM span),
+bought AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', purchased_at) AS DATE) AS month
+           FROM purchases WHERE amount IS NULL OR amount >= 0),
+active AS (SELECT cohort, month, count(*) AS n FROM enrolled JOIN bought ON customer_id = ID GROUP BY ALL)
+SELECT s.cohort, m.month, customers, coalesce(n, 0) AS active, coalesce(n, 0) / customers AS rate
+FROM sizes s JOIN months m ON m.month >= s.cohort
+LEFT JOIN active a ON a.cohort = s.cohort AND a.month = m.month"""
+
 CAMPAIGN_ROI_SQL = """
 WITH r AS (""" + CAMPAIGN_RESPONSE_RATES_SQL.replace("\n", "\n  ") + """),
 sums AS (SELECT c.campaign_id, c.name,
@@ -389,4 +420,6 @@ REFERENCE_SQL: dict[str, str] = {
     "campaign_acceptance_flags": CAMPAIGN_ACCEPTANCE_FLAGS_SQL,
     "campaign_response_rates": CAMPAIGN_RESPONSE_RATES_SQL,
     "campaign_roi": CAMPAIGN_ROI_SQL,
+    "campaign_spend_effect": CAMPAIGN_SPEND_EFFECT_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
 }

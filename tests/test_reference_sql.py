@@ -32,7 +32,8 @@ ODD_SAFE = ["invalid_enrolment_dates", "parse_enrolment_date", "tenure_days", "r
             "total_purchases", "select_profile_columns", "dedupe_profiles",
             "drop_incomplete_profiles", "zscore_columns", "filter_outliers", "validate_customer_table",
             "dedupe_purchases", "monthly_category_spend", "customer_spend_rollup",
-            "campaign_acceptance_flags", "campaign_response_rates", "campaign_roi"]
+            "campaign_acceptance_flags", "campaign_response_rates", "campaign_roi",
+            "campaign_spend_effect", "cohort_retention"]
 
 
 @pytest.mark.parametrize("name", ODD_SAFE)
