@@ -63,7 +63,7 @@ class Aligner:
     """Groups and links of texts, for a byte-level tokenizer file (A) and a sentencepiece model (B)."""
 
     def __init__(self, byte_level: str, pieces: str):
-        self.first, self.second = encoder(byte_level), SentencePieceProcessor(model_file=pieces)
+        self.first, self.second = encoder(byte_level, plain=True), SentencePieceProcessor(model_file=pieces)
         letters, vocabulary = _byte_letters(), self.first.tokenizer.get_vocab()
         a = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():

@@ -20,7 +20,9 @@ KEPT_PIECES = 1_000_000
 _SPACED = re.compile(r"\s ")
 _CUT = re.compile(r"(?<!\s) ")
 #: Letters of European languages, which every tokenizer here takes as one run whatever follows.
-_LETTERS = [chr(c) for c in (*range(65, 91), *range(97, 123), *range(0xC0, 0x180)) if chr(c).isalpha()]
+#: Those that become two characters in lower case are left out, as the second may end the run.
+_LETTERS = [c for c in map(chr, (*range(65, 91), *range(97, 123), *range(0xC0, 0x180)))
+            if c.isalpha() and len(c.lower()) == 1]
 #: Such a word and the punctuation after it, except apostrophes, which may start a contraction.
 _WORD = re.compile(f"([{''.join(_LETTERS)}]+)([!-&(-/:-@[-`{{-~]*)")
 _TWO_LINES = re.compile(r"(\S+)\n(\S+)")
@@ -73,19 +75,28 @@ class _Pieces(dict):
 
 
 class TextEncoder:
-    """Encodes texts with one tokenizer file; strings of special tokens count as ordinary text."""
+    """Encodes texts with one tokenizer file.
 
-    def __init__(self, path: str):
+    Strings of special tokens in a text become the special ids, as the tokenizer does it by
+    itself, or are ordinary text if ``plain``.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
         self.tokenizer = tokenizer
         self.pieces = _Pieces(tokenizer)
+        self.untouched = None if plain else Tokenizer.from_file(path)
+        added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(added), re.IGNORECASE) if added and not plain else None
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text as unsigned 32-bit integers; none for null."""
         if not text:
             return np.empty(0, dtype="<u4")
+        if self.special and self.special.search(text):
+            return np.array(self.untouched.encode(text, add_special_tokens=False).ids, dtype="<u4")
         first, *rest = _CUT.split(text) if _SPACED.search(text) else text.split(" ")
         for kept in (self.pieces, self.pieces.starts):
             if len(kept) > KEPT_PIECES:
@@ -95,14 +106,14 @@ class TextEncoder:
         return np.frombuffer(start + b"".join(map(self.pieces.__getitem__, rest)), dtype="<u4")
 
 
-_ENCODERS: dict[str, TextEncoder] = {}
+_ENCODERS: dict[tuple[str, bool], TextEncoder] = {}
 
 
-def encoder(path: str) -> TextEncoder:
-    """This worker's encoder for a tokenizer file, read once."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = TextEncoder(path)
-    return _ENCODERS[path]
+def encoder(path: str, plain: bool = False) -> TextEncoder:
+    """This worker's encoder for a tokenizer file, read once; see TextEncoder."""
+    if (path, plain) not in _ENCODERS:
+        _ENCODERS[path, plain] = TextEncoder(path, plain)
+    return _ENCODERS[path, plain]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
