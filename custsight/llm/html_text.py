@@ -4,7 +4,8 @@ The first pass looks at each block alone: how long it is, how much of it is link
 and how many of its words are stop words.  That decides clear cases.  In the second
 pass undecided blocks, mostly short ones, take the verdict of the nearest decided
 neighbours.  Elements that name their purpose, such as nav or a comment list, are left
-out, and where a page marks its article, neighbours outside it have no say.
+out, and where a page marks its article, neighbours outside it have no say.  Links speak
+against a block only outside a marked article, which may well link its headings and sources.
 
 Names can mislead: a wrapper of the whole page may be called "has-sidebar" or be a form.
 So a class name or a form rules nothing out that holds the page's article or most of its
@@ -16,7 +17,9 @@ Stop words are known for a few languages.  On a page in any other, length and li
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
+from html import unescape
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -104,6 +107,25 @@ class _Blocks(HTMLParser):
         self.mains = [Main("", 0, False)]
         self.links = 0
         self.language = ""
+        self.opened = Counter()
+
+    def read(self, html: str) -> None:
+        """Take a whole page.
+
+        A tag that never ends is left out up to the next ``>``, or is text if there is none.
+        A comment or script that never ends takes the rest of the page.
+        """
+        self.feed(html)
+        while (rest := self.rawdata).startswith("<") and not rest.startswith("<!--") and not self.cdata_elem:
+            self.rawdata = ""
+            end = rest.find(">")
+            if end < 0:
+                self.handle_data(unescape(rest))
+                return
+            self.feed(rest[end + 1:])
+        if rest.startswith("<") or self.cdata_elem:
+            self.rawdata = ""
+        self.close()
 
     def _next(self) -> None:
         _, aside, main, wrapper = self.open[-1]
@@ -130,6 +152,7 @@ class _Blocks(HTMLParser):
                     self.wrappers.append(Wrapper(wrapper, named and bool(REPLIES.search(names))))
                     wrapper = len(self.wrappers) - 1
                 self.open.append((tag, aside, main, wrapper))
+                self.opened[tag] += 1
             self.links = 0
             self._next()
 
@@ -140,11 +163,11 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if tag == "a":
             self.links = 0
-        if tag in GROUPS:
-            for at in range(len(self.open) - 1, 0, -1):
-                if self.open[at][0] == tag:
-                    del self.open[at:]
-                    break
+        if self.opened[tag]:
+            closed = None
+            while closed != tag:
+                closed = self.open.pop()[0]
+                self.opened[closed] -= 1
         if tag in BLOCKS:
             self._next()
 
@@ -180,7 +203,7 @@ def _alone(block: Block, listed: bool) -> bool | None:
     """
     size = len(block.text)
     if block.linked > MOST_LINKS * size:
-        return False
+        return None if block.main else False
     if not listed:
         return True if size + len(DENSE.findall(block.text)) >= SHORT_CHARS else None
     if size < SHORT_CHARS:
@@ -223,8 +246,7 @@ def _rule_out(page: _Blocks, blocks: list[Block], listed: bool) -> None:
 def main_text(html: str | None) -> str:
     """The main text: blocks joined by an empty line, white space in a block as one space."""
     page = _Blocks()
-    page.feed(html or "")
-    page.close()
+    page.read(html or "")
     blocks = []
     for block in page.blocks:
         block.text = " ".join("".join(block.parts).split())
