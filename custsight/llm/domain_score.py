@@ -29,7 +29,10 @@ BLOCK_CHARS = 1_000_000
 SMOOTHING = 5.0
 #: Counts that a task gathers before it adds them up.
 HELD_COUNTS = 2_000_000
+#: Stands before each text, so that its first characters have a history that is the same for all texts.
 _MARK = "\n" * ORDERS
+#: Characters at the start of each part that only serve as history.
+_LEAD = ORDERS - 1
 _MIX = 0x9E3779B97F4A7C15
 
 
@@ -83,13 +86,15 @@ class GramCounts:
 def blocks(texts: Iterable[str | None]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """(text, numbers, starts): texts strung together after marks, long ones over several blocks.
 
-    ``numbers`` are the texts in a block and ``starts`` where each begins in it.
+    ``numbers`` are the texts in a block and ``starts`` where each part begins in it.  The first
+    _LEAD characters of a part are history for what follows and not counted themselves:
+    marks, or the end of the part before.
     """
     parts, numbers, starts, size = [], [], [], 0
     for number, text in enumerate(texts):
         text = _MARK + (text or "")
-        for at in range(0, len(text), BLOCK_CHARS):
-            part = text[at:at + BLOCK_CHARS]
+        for at in range(0, len(text) - _LEAD, BLOCK_CHARS):
+            part = text[at:at + BLOCK_CHARS + _LEAD]
             parts.append(part)
             numbers.append(number)
             starts.append(size)
@@ -101,6 +106,13 @@ def blocks(texts: Iterable[str | None]) -> Iterator[tuple[str, np.ndarray, np.nd
         yield "".join(parts), np.array(numbers), np.array(starts)
 
 
+def _counted(size: int, starts: np.ndarray) -> np.ndarray:
+    """Which characters of a block are tokens of their text."""
+    own = np.ones(size, dtype=bool)
+    own[np.add.outer(starts, np.arange(_LEAD)).ravel()] = False
+    return own
+
+
 def count_grams(texts: DataFrame) -> DataFrame:
     """(size, gram, background, target): counts of each n-gram of ``texts`` (text, in_target)."""
 
@@ -111,9 +123,10 @@ def count_grams(texts: DataFrame) -> DataFrame:
         parts, held = [], 0
         for batch in batches:
             for side in (0, 1):
-                for text, _, _ in blocks(batch["text"][batch["in_target"] == bool(side)]):
+                for text, _, starts in blocks(batch["text"][batch["in_target"] == bool(side)]):
+                    counted = _counted(len(text), starts)
                     for size, keys in enumerate(gram_keys(text), 1):
-                        own, n = np.unique(keys, return_counts=True)
+                        own, n = np.unique(keys[counted], return_counts=True)
                         parts.append(pd.DataFrame({"size": np.int32(size), "gram": own.view(np.int64),
                                                    "background": n, "target": n * side}))
                         held += len(own)
@@ -144,9 +157,9 @@ def losses(model: list[GramCounts], texts: list[str | None]) -> tuple[np.ndarray
                 # The history of an n-gram is the shorter one that ends a character earlier.
                 chance[1:] = (seen[1:] + SMOOTHING * chance[1:]) / (history[:-1] + SMOOTHING)
             history = seen
-        loss = np.add.reduceat(-np.log2(np.minimum(chance, 1)), starts, axis=0, dtype=np.float64)
-        np.add.at(total, numbers, loss)
-        np.add.at(tokens, numbers, np.diff(np.r_[starts, len(text)]))
+        bits = -np.log2(np.minimum(chance, 1)) * _counted(len(text), starts)[:, None]
+        np.add.at(total, numbers, np.add.reduceat(bits, starts, axis=0, dtype=np.float64))
+        np.add.at(tokens, numbers, np.diff(np.r_[starts, len(text)]) - _LEAD)
     return total, tokens
 
 
@@ -155,7 +168,8 @@ def score_domain(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
 
     Returns doc_id, ``n_tokens``, ``target_loss``, ``background_loss`` (bits a token) and
     ``score``, their difference.  A text's tokens are its characters and the
-    marks before it, which are all that null and empty texts have.  With no
+    mark before it, which is all that null and empty texts have.  A text has the same score
+    whatever texts are scored with it.  With no
     target documents both models are uniform or background only, and scores say
     nothing.  Repeated rows are scored each; other columns are ignored.
     """

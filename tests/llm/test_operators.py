@@ -308,8 +308,7 @@ def test_every_ngram_has_a_count_of_its_own(spark):
     marked = ["\n" * domain_score.ORDERS + t for t in texts]
     pairs = {t[i:i + 2] for t in marked for i in range(len(t) - 1)}
     sums = domain_score.count_grams(rows).where("size = 2").toPandas()
-    # Where texts are strung together, the last character of one and the mark of the next are a pair too.
-    assert len(pairs) <= len(sums) <= len(pairs) + len(texts)
+    assert len(sums) == len(pairs)
     keys = sums["gram"].to_numpy().view(np.uint64)
     counts = sums[["target", "background"]].to_numpy()
     table = domain_score.GramCounts(keys, counts)
