@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 
 from custsight.workspace import ship_package
 
-GRAM = 8
+#: Lengths of q-grams, powers of two; the first that finds all edits of a passage is used.
+GRAMS = (8, 4)
 EDIT_SHARE = 0.1
 #: Benchmark characters searched in one pass over the documents; more take more passes.
 BLOCK_CHARS = 4_000_000
 #: Characters of a document looked at in one go, which bounds memory for very long texts.
 WINDOW = 1_000_000
+#: Hits of q-grams looked at in one go.
+MOST_HITS = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 _FILTER_BITS = 22
 
@@ -51,10 +54,10 @@ def normalize(text: str) -> tuple[np.ndarray, np.ndarray]:
     return codes[places], places
 
 
-def gram_hashes(codes: np.ndarray) -> np.ndarray:
-    """A hash of the eight characters from each place on."""
+def gram_hashes(codes: np.ndarray, gram: int) -> np.ndarray:
+    """A hash of the ``gram`` characters from each place on."""
     h, width, base = codes.astype(np.uint64) + np.uint64(1), 1, _BASE
-    while width < GRAM:
+    while width < gram:
         h = h[:-width] * np.uint64(base) + h[width:] if len(h) > width else h[:0]
         width, base = 2 * width, base * base % (1 << 64)
     return h
@@ -77,57 +80,117 @@ def banded_distance(pattern: np.ndarray, text: np.ndarray, low: int, high: int)
 
 
 class PassageIndex:
-    """The q-grams of a bounded set of passages, ready to search texts for them."""
+    """A bounded set of passages, ready to search texts for them.
+
+    Passages are searched by q-grams of eight characters, or of four where eight would not find
+    all edits within budget.  Those too short for any edit are searched as they are.
+    """
 
     def __init__(self, passages: list[str | None], edit_share: float = EDIT_SHARE):
-        self.codes = [_trim(normalize(p or "")[0]) for p in passages]
-        sizes = np.array([len(c) for c in self.codes], dtype=np.int64)
-        # With this many edits at least an eighth of the passage's q-grams stay whole.
-        most = (sizes + 1 - np.maximum(1, sizes // 8)) // GRAM - 1
-        self.edits = np.maximum(0, np.minimum((sizes * edit_share).astype(np.int64), most))
-        self.needed = np.maximum(1, sizes + 1 - GRAM * (self.edits + 1))
-        self.sizes = sizes
-        grams = [gram_hashes(c) for c in self.codes]
-        hashes = np.concatenate(grams) if grams else np.empty(0, np.uint64)
+        codes = [_trim(normalize(p or "")[0]) for p in passages]
+        self.margin = 2 * max(map(len, codes), default=0) + 2
+        self.short: list[tuple[int, np.ndarray]] = []
+        by_gram: dict[int, list[tuple[int, np.ndarray, int]]] = {}
+        for item, own in enumerate(codes):
+            edits = int(len(own) * edit_share)
+            gram = next((g for g in GRAMS if _least_shared(len(own), edits, g) >= max(1, len(own) // 8)), None)
+            if gram:
+                by_gram.setdefault(gram, []).append((item, own, edits))
+            elif len(own):
+                if edits:
+                    raise ValueError(f"edit_share {edit_share} is too large to search for")
+                self.short.append((item, own))
+        self.indexes = [_GramIndex(gram, *zip(*own)) for gram, own in by_gram.items()]
+
+    def find(self, text: str | None) -> list[tuple[int, int, int, int]]:
+        """(passage, start, end, edits) in characters of ``text``, the best place of each passage."""
+        codes, origin = normalize(text or "")
+        found: dict[int, tuple[int, int, int, int]] = {}
+        for item, own in self.short:
+            if (at := _exact(codes, own)) is not None:
+                found[item] = item, at, at + len(own), 0
+        for at in range(0, len(codes), WINDOW):
+            for index in self.indexes:
+                for item, start, end, edits in index.find(codes[at:at + WINDOW + self.margin], self.margin):
+                    if item not in found or edits < found[item][3]:
+                        found[item] = item, at + start, at + end, edits
+        return [(item, int(origin[start]), int(origin[end - 1]) + 1, edits)
+                for item, start, end, edits in (found[item] for item in sorted(found))]
+
+
+def _least_shared(size: int, edits: int, gram: int) -> int:
+    """How many of a passage's q-grams stay whole whatever the edits."""
+    return size + 1 - gram * (edits + 1)
+
+
+def _exact(codes: np.ndarray, pattern: np.ndarray) -> int | None:
+    """The first place of ``pattern`` in ``codes``."""
+    text, wanted, at = codes.tobytes(), pattern.tobytes(), -1
+    while (at := text.find(wanted, at + 1)) >= 0:
+        if at % 4 == 0:
+            return at // 4
+    return None
+
+
+class _GramIndex:
+    """The q-grams of one length of some passages."""
+
+    def __init__(self, gram: int, numbers: tuple[int, ...], codes: tuple[np.ndarray, ...], edits: tuple[int, ...]):
+        self.gram, self.numbers, self.codes, self.edits = gram, numbers, codes, edits
+        self.needed = np.array([_least_shared(len(c), e, gram) for c, e in zip(codes, edits)])
+        grams = [gram_hashes(c, gram) for c in codes]
+        hashes = np.concatenate(grams)
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
         self.items = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.places = np.concatenate([np.arange(len(g)) for g in grams])[order] if grams else order
+        self.places = np.concatenate([np.arange(len(g)) for g in grams])[order]
         self.seen = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.seen[self._slot(self.hashes)] = True
-        self.band = int(self.edits.max(initial=0)) + 1
+        self.band = max(edits) + 1
 
     @staticmethod
     def _slot(hashes: np.ndarray) -> np.ndarray:
         return (hashes * np.uint64(_BASE)) >> np.uint64(64 - _FILTER_BITS)
 
-    def find(self, text: str | None) -> list[tuple[int, int, int, int]]:
-        """(passage, start, end, edits) in characters of ``text``, the best place of each passage."""
-        found: dict[int, tuple[int, int, int, int]] = {}
-        overlap = 2 * int(self.sizes.max(initial=0)) + 4 * self.band
-        text = text or ""
-        for at in range(0, max(1, len(text)), WINDOW):
-            # The margin allows for white space that normalising takes away.
-            for item, start, end, edits in self._find(text[at:at + WINDOW + 4 * overlap]):
-                if item not in found or edits < found[item][3]:
-                    found[item] = item, at + start, at + end, edits
-        return [found[item] for item in sorted(found)]
-
-    def _find(self, text: str) -> list[tuple[int, int, int, int]]:
-        codes, origin = normalize(text)
-        hashes = gram_hashes(codes)
+    def find(self, codes: np.ndarray, margin: int) -> list[tuple[int, int, int, int]]:
+        """(passage, start, end, edits) in ``codes``; a text with very many hits is searched in halves.
+
+        Halves overlap by ``margin``, which holds any passage with its edits.
+        """
+        hashes = gram_hashes(codes, self.gram)
         at = np.flatnonzero(self.seen[self._slot(hashes)])
         first = np.searchsorted(self.hashes, hashes[at], "left")
         count = np.searchsorted(self.hashes, hashes[at], "right") - first
-        if not count.any():
+        if count.sum() < self.needed.min():
             return []
-        hit = np.repeat(first - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
-        item, place = self.items[hit], self.places[hit]
-        diagonal = np.repeat(at, count) - place
+        own = np.flatnonzero(count)
+        own = own[self._ends(at[own], first[own])]
+        at, first, count = at[own], first[own], count[own]
+        hits = int(count.sum())
+        half = len(codes) // 2
+        if hits > MOST_HITS and half > 2 * margin:
+            right = [(item, half + start, half + end, edits)
+                     for item, start, end, edits in self.find(codes[half:], margin)]
+            return self.find(codes[:half + margin], margin) + right
+        hit = np.repeat(first - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(hits)
+        return self._banded(codes, self.items[hit], self.places[hit], np.repeat(at, count))
+
+    def _ends(self, at: np.ndarray, gram: np.ndarray) -> np.ndarray:
+        """Which hits are the first or last of their q-gram within a stretch as long as a band is wide.
+
+        Those between fall into the same bands, so a run of one character costs no more than its bands.
+        """
+        stretch = at // self.band
+        order = np.lexsort((gram, stretch))
+        new = (np.diff(gram[order]) != 0) | (np.diff(stretch[order]) != 0)
+        return np.sort(order[np.r_[True, new] | np.r_[new, True]])
+
+    def _banded(self, codes: np.ndarray, item: np.ndarray, place: np.ndarray, at: np.ndarray) -> list:
+        """Verified passages among hits of q-grams at ``place`` in ``item`` and ``at`` in the text."""
         enough = (np.bincount(item, minlength=len(self.needed)) >= self.needed)[item]
         if not enough.any():
             return []
-        item, place, band = item[enough], place[enough], diagonal[enough] // self.band
+        item, place, band = item[enough], place[enough], (at - place)[enough] // self.band
         # Each hit counts in two overlapping bands, so some band holds all diagonals of a passage.
         item, place, band = np.r_[item, item], np.r_[place, place], np.r_[band, band - 1]
         _, own, count = np.unique(item << 40 | band + (1 << 39), return_inverse=True, return_counts=True)
@@ -141,27 +204,31 @@ class PassageIndex:
         item, band, _ = hits[:, new]
         starts = np.flatnonzero(np.r_[True, (item[1:] != item[:-1]) | (band[1:] != band[:-1])])
         enough = starts[np.diff(np.r_[starts, len(item)]) >= self.needed[item[starts]]]
-        out = []
+        out, known = [], {}
         for item, band in zip(item[enough].tolist(), band[enough].tolist()):
-            low = band * self.band
-            if (place := self._verify(codes, item, low, low + 2 * self.band - 1)) is not None:
-                start, end, edits = place
-                out.append((item, int(origin[start]), int(origin[end - 1]) + 1, edits))
+            slack, low = self.edits[item], band * self.band
+            begin = max(0, low - slack)
+            region = codes[begin:low + 2 * self.band + len(self.codes[item]) + slack]
+            # Repetitive texts have the same region over and over.
+            key = item, low - begin, region.tobytes()
+            if key not in known:
+                known[key] = self._verify(region, item, low - begin)
+            if known[key]:
+                start, end, edits = known[key]
+                out.append((self.numbers[item], begin + start, begin + end, edits))
         return out
 
-    def _verify(self, codes: np.ndarray, item: int, low: int, high: int) -> tuple[int, int, int] | None:
-        pattern, slack = self.codes[item], int(self.edits[item])
-        begin = max(0, low - slack)
-        region = codes[begin:high + len(pattern) + slack + 1]
-        exact = region.tobytes().find(pattern.tobytes())
-        if exact >= 0 and exact % 4 == 0:
-            return begin + exact // 4, begin + exact // 4 + len(pattern), 0
-        edits, end = banded_distance(pattern, region, low - slack - begin, high + slack - begin)
+    def _verify(self, region: np.ndarray, item: int, low: int) -> tuple[int, int, int] | None:
+        """(start, end, edits) of a passage in the band of diagonals that begins at ``low``."""
+        pattern, slack = self.codes[item], self.edits[item]
+        if (exact := _exact(region, pattern)) is not None:
+            return exact, exact + len(pattern), 0
+        edits, end = banded_distance(pattern, region, low - slack, low + 2 * self.band - 1 + slack)
         if edits > slack or not end:
             return None
         back = region[:end][::-1]
         _, length = banded_distance(pattern[::-1], back, -slack, slack)
-        return begin + end - max(1, length), begin + end, edits
+        return end - max(1, length), end, edits
 
 
 def _trim(codes: np.ndarray) -> np.ndarray:
@@ -194,8 +261,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame,
     """Benchmark items found in ``docs``: (doc_id, item_id, start, end, edits), a row per document and item.
 
     ``start`` and ``end`` are characters of the text; the best place is given where
-    an item appears more than once.  Null texts hold nothing; items shorter than
-    eight characters are never found.  Repeated documents give repeated results, repeated
+    an item appears more than once.  Null texts hold nothing, and null or blank items
+    are in no text.  A tenth of an item's characters may differ, so items under ten are found as they are.  Repeated documents give repeated results, repeated
     benchmark rows count once, and other columns are ignored.  The benchmark is searched in blocks of bounded size, one
     pass over the documents each.
     """
