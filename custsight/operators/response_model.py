@@ -9,12 +9,11 @@ from __future__ import annotations
 import json
 from typing import NamedTuple
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custsight.columns import PROFILE_COLUMNS
-from custsight.operators import classify
+from custsight.operators import classify, forest
 from custsight.operators.features import FeatureSpec, standardize_features
 
 #: The profile columns that a score is made from.
@@ -25,21 +24,21 @@ class ResponseModel(NamedTuple):
     """Feature levels, their scaling (one row, see feature_scaling) and the forest."""
     spec: FeatureSpec
     scaling: DataFrame
-    forest: RandomForestClassificationModel
+    forest: forest.Forest
 
 
 def save_model(model: ResponseModel, path: str) -> None:
     """Write the model to the new folder ``path``, which must be shared storage."""
     spec = json.dumps([model.spec.names, model.spec.numeric, model.spec.levels])
     model.scaling.withColumn("spec", F.lit(spec)).write.parquet(f"{path}/encoder")
-    model.forest.save(f"{path}/forest")
+    forest.save(model.forest, f"{path}/forest")
 
 
 def load_model(spark: SparkSession, path: str) -> ResponseModel:
     encoder = spark.read.parquet(f"{path}/encoder")
     names, numeric, levels = json.loads(encoder.first()["spec"])
     return ResponseModel(FeatureSpec(names, numeric, levels), encoder.drop("spec"),
-                         RandomForestClassificationModel.load(f"{path}/forest"))
+                         forest.load(spark, f"{path}/forest"))
 
 
 def score(profiles: DataFrame, model: ResponseModel) -> DataFrame:
