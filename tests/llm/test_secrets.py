@@ -7,8 +7,12 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from hashlib import sha256
 
+from pyspark.sql import functions as F
+
+from custsight.llm import secrets
 from custsight.llm.secrets import find_secrets
 
 WORDS = "river stone quiet market window garden letter morning silver bridge".split()
@@ -81,3 +85,23 @@ def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "token=abcdefgh"), (2, None)], "doc_id long, text string")
     assert {(r.doc_id, r.spans) for r in find_secrets(df).collect()} == {(1, "assign:0:14"), (2, "")}
     assert find_secrets(df.limit(0)).collect() == []
+
+
+def test_learning_from_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "PART_ROWS", 400)
+    monkeypatch.setattr(secrets, "LEAST_ROWS", 100)
+    texts, unseen, clean = corpus()
+    df = spark.createDataFrame(list(enumerate([*unseen, *clean, *texts])), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: "likely" in r.spans for r in find_secrets(df).collect()}
+    assert sum(found[i] for i in range(40)) >= 34 and sum(found[i] for i in range(40, 80)) <= 2
+
+
+def test_every_candidate_is_learned_from(spark):
+    rows = spark.range(25_030).select(F.rpad(F.col("id").cast("string"), 72, "x").cast("binary").alias("window"),
+                                      (F.col("id") < 30).alias("known"))
+    parts = [secrets._unpacked(row) for row in secrets._parts(rows, {True: 30, False: 25_000}).collect()]
+    seen = Counter((code.tobytes(), bool(known)) for part in parts for code, known in zip(part.codes, part.known))
+    assert len(parts) == 3 and set(seen) == {(bytes(r.window), r.known) for r in rows.collect()}
+    assert all(n == 1 for (_, known), n in seen.items() if not known)
+    # The few secrets are in all parts, but those kept back for the threshold in one only.
+    assert all(part.known.sum() >= 24 for part in parts) and sum((part.known & part.held).sum() for part in parts) == 6
