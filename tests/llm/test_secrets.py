@@ -103,5 +103,18 @@ def test_every_candidate_is_learned_from(spark):
     seen = Counter((code.tobytes(), bool(known)) for part in parts for code, known in zip(part.codes, part.known))
     assert len(parts) == 3 and set(seen) == {(bytes(r.window), r.known) for r in rows.collect()}
     assert all(n == 1 for (_, known), n in seen.items() if not known)
-    # The few secrets are in all parts, but those kept back for the threshold in one only.
-    assert all(part.known.sum() >= 24 for part in parts) and sum((part.known & part.held).sum() for part in parts) == 6
+    # The few secrets are in all parts, but each counts once for the threshold, as all others do.
+    assert all(part.known.sum() == 30 for part in parts) and sum((part.known & part.first).sum() for part in parts) == 30
+    assert sum(part.first.sum() for part in parts) == 25_030
+
+
+def test_threshold_and_later_windows_come_from_all_candidates(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(secrets, "_calibrate", lambda logit, truth, count, recall: counted.append(count.sum()) or ((1.0, 0.0), 0.5))
+    # Made-up values: 40 known ones of two different windows each, and 30 others of one.
+    rng = random.Random(3)
+    texts = [f"key {''.join(rng.choices('0123456789abcdef', k=70))} end" for _ in range(40)]
+    texts += [f"see {'/'.join(rng.choices(WORDS, k=3))}/{i} end" for i in range(30)]
+    found = secrets.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    # A network may drop some of the others as doubtful, but no known value.
+    assert secrets.fit_secret_model(found, steps=150) and 80 < counted[0] <= 110
